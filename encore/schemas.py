@@ -147,6 +147,19 @@ LEVEL_HISTORY = _schema(
     ("is_current", BooleanType()),
 )
 
+# A song table kept one row per song_id, with the file its version came from.
+SONG_VERSIONS = _schema(
+    ("song_id", StringType()),
+    ("title", StringType()),
+    ("artist_id", StringType()),
+    ("year", LongType()),
+    ("duration", DoubleType()),
+    ("src_file", StringType()),
+)
+
+# Manifest of the source files an incremental job has loaded.
+LOADED_FILES = _schema(("path", StringType()))
+
 # Partition layout of each stored table.
 PARTITIONS = {
     "songs": ("year", "artist_id"),

@@ -20,9 +20,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from encore import schemas
 
@@ -39,6 +39,16 @@ LOG_FILES = r"^log_data/[^/]+/[^/]+/[^/]+$"
 ANY_LOG_FILE = r"^log_data/.+"
 
 
+def _field(f: StructField) -> Column:
+    """One parsed field.  Spark accepts the strings "NaN" and "Infinity" for a
+    double; a JSON number never yields those values, so they are nulled as a
+    string in a numeric field."""
+    value = F.col("r")[f.name]
+    if isinstance(f.dataType, DoubleType):
+        value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return value.alias(f.name)
+
+
 @dataclass(frozen=True)
 class ParsedLines:
     """Typed records and the quarantined lines of one parse."""
@@ -46,11 +56,12 @@ class ParsedLines:
     records: DataFrame
     quarantine: DataFrame
 
-    def quarantined_count(self) -> int:
-        """Number of quarantined lines (runs a job)."""
-        n = self.quarantine.count()
-        log.info("quarantined %d unreadable lines", n)
-        return n
+    def keep_quarantine(self, path: str) -> DataFrame:
+        """Store the quarantined lines at ``path``, log how many, and return the records."""
+        self.quarantine.write.mode("overwrite").parquet(path)
+        n = self.quarantine.sparkSession.read.parquet(path).count()
+        log.warning("quarantined %d unreadable lines to %s", n, path)
+        return self.records
 
 
 def parse_lines(lines: DataFrame, schema: StructType, path_pattern: str) -> ParsedLines:
@@ -65,7 +76,7 @@ def parse_lines(lines: DataFrame, schema: StructType, path_pattern: str) -> Pars
         F.col("path").alias("src_file"),
         F.col("line_no"),
     )
-    records = parsed.select(*[F.col("r")[f.name].alias(f.name) for f in schema.fields], "src_file", "line_no")
+    records = parsed.select(*[_field(f) for f in schema.fields], "src_file", "line_no")
     quarantine = checked.where(~F.col("_is_object")).select("path", "line_no", "line")
     return ParsedLines(records, quarantine)
 
