@@ -110,7 +110,7 @@ def songs_round_trip(spark: SparkSession, catalog: DataFrame, path: str) -> Data
     table as zero rows.  An ``artist_id`` of '' comes back null: a partition
     directory cannot hold an empty value.
     """
-    storage.write_table(dimensions.dim_songs(catalog), path, schemas.PARTITIONS["songs"])
+    storage.write_table(dimensions.dim_songs(catalog), path, schemas.PARTITIONS["songs"], clustering="hash")
     return storage.read_table(spark, path, schemas.SONGS)
 
 

@@ -66,7 +66,7 @@ def initialise(df: DataFrame, path: str, keys: Sequence[str], columns: Sequence[
                buckets: int = DEFAULT_BUCKETS) -> None:
     """Create the stored table at ``path`` from ``df``: one winning version per key."""
     picked = _pick(_versions(df, keys, columns, 0, buckets), keys, columns).drop("_prio")
-    picked.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    picked.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -88,7 +88,7 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequenc
     old_versions = _versions(stored.join(touched, "bucket", "left_semi"), keys, columns, 0, buckets)
     merged = _pick(old_versions.unionByName(new_versions), keys, columns).drop("_prio")
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
         spark.read.schema(stored_schema).parquet(staging)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
