@@ -1,6 +1,6 @@
 """Command-line entry point: run the full refresh from an input root to an output root.
 
-    spark-submit -m encore.plans.refresh --input s3a://bucket/in/ --output s3a://bucket/out/
+    spark-submit --py-files encore.zip encore/plans/refresh.py --input s3a://bucket/in/ --output s3a://bucket/out/
 
 Exits with status 1 (after logging the error) if any step fails; the
 activity half never runs when the catalog half failed.
