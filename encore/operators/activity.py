@@ -18,6 +18,7 @@ from encore.functions import timeparts
 from encore.functions.text import platform, state_codes
 from encore.operators.facts import FACT_SONGPLAYS_SQL, TIMED_PLAYS_SQL, timed_plays
 from encore.operators.plays import filter_plays, is_known_user, is_play
+from encore.session import checkpoint_root
 
 
 def _ranked(counts: DataFrame, key: str, value: str, k: int) -> DataFrame:
@@ -285,18 +286,29 @@ def listening_streaks(events: DataFrame) -> DataFrame:
 
 
 def trending_songs(fact: DataFrame, k: int = 10) -> DataFrame:
-    """Songs whose fact rows grew most in the last 7 days of data versus the 7 before."""
-    days = fact.select("song_id", timeparts.epoch_day("ts").alias("d"))
-    last_d = fact.agg(F.max(timeparts.epoch_day("ts"))).scalar()
-    windowed = days.where(F.col("d") >= last_d - 13)
-    counts = windowed.groupBy("song_id").agg(
-        F.count(F.when(F.col("d") >= last_d - 6, 1)).alias("last_week"),
-        F.count(F.when(F.col("d") < last_d - 6, 1)).alias("prev_week"),
+    """Songs whose fact rows grew most in the last 7 days of data versus the 7 before.
+
+    The fact is reduced once to rows per (song, day); the last day and both
+    weekly counts are read from that small aggregate, which is checkpointed
+    so the fact is not computed twice.
+    """
+    checkpoint_root(fact.sparkSession)
+    daily = (
+        fact.groupBy("song_id", timeparts.epoch_day("ts").alias("d"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    last_d = daily.agg(F.max("d")).scalar()
+    counts = daily.where(F.col("d") >= last_d - 13).groupBy("song_id").agg(
+        F.sum(F.when(F.col("d") >= last_d - 6, F.col("n")).otherwise(0)).alias("last_week"),
+        F.sum(F.when(F.col("d") < last_d - 6, F.col("n")).otherwise(0)).alias("prev_week"),
     ).withColumn("growth", F.col("last_week") - F.col("prev_week"))
     top = counts.orderBy(F.col("growth").desc(), F.col("song_id").asc()).limit(k)
     w = Window.orderBy(F.col("growth").desc(), F.col("song_id").asc())
     return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "song_id", "last_week", "prev_week", "growth"
+        F.row_number().over(w).cast("int").alias("rank"), "song_id",
+        F.col("last_week").cast("bigint").alias("last_week"), F.col("prev_week").cast("bigint").alias("prev_week"),
+        F.col("growth").cast("bigint").alias("growth"),
     )
 
 

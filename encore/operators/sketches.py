@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from encore.functions import timeparts
 from encore.operators.activity import session_summary
 from encore.operators.plays import is_known_user
+from encore.session import checkpoint_root
 
 HLL_LG_K = 12
 
@@ -86,11 +87,14 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> Da
     Each estimate is at most N / (k + 1) below the true count, so keeping the
     keys whose estimate reaches ``share * N - N / (k + 1)`` returns every key
     at or above ``share`` and, with the default ``k``, none below
-    ``share - 0.0005``.  One row per partition carries its row count.
+    ``share - 0.0005``.  One row per partition carries its row count.  The
+    summaries (at most ``k`` + 1 rows per partition) are checkpointed, so the
+    input is scanned once.
     """
+    checkpoint_root(df.sparkSession)
     summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, k), "key string, count long, is_total boolean"
-    )
+    ).checkpoint(eager=True)
     n_total = summaries.where("is_total").agg(F.sum("count")).scalar()
     totals = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("count"))
     slack = n_total / F.lit(float(k + 1))
