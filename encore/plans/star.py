@@ -95,3 +95,13 @@ def limit_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def preview_table(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return explore.preview_table(fact(spark, root), n)
+
+
+# Reference SQL (DuckDB dialect) over tables named song_data and log_data.
+PREVIEW_TABLE_SQL = f"""
+SELECT * FROM ({facts.FACT_SONGPLAYS_SQL})
+ORDER BY ts NULLS FIRST, year NULLS FIRST, month NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
+         song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
+         user_agent NULLS FIRST
+LIMIT 20
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -211,80 +211,85 @@ def read_dedup_events(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- subscription level changes, ordered per user --------------------------
 
-_CHANGE_SCHEMA = "user_id string, ts long, old_level string, new_level string, region_start long"
-_LEVEL_STATE = (
-    "final_level string, buf_ts array<long>, buf_sid array<long>, buf_item array<long>, buf_level array<string>"
-)
+HOUR_MS = 3_600_000
+_RUN_START_SCHEMA = "user_id string, bucket long, ts long, sid long, item long, level string"
+_BUCKET_STATE = "ts array<long>, sid array<long>, item array<long>, level array<string>"
 
 
-def _level_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-user state: the last settled level and the events not yet settled.
+def _bucket_run_starts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State per (user, hour): that hour's events, until the watermark passes the hour.
 
-    Events older than the watermark can no longer be preceded by a new
-    arrival, so they are settled; newer ones stay buffered (at most a week of
-    one user's events).  Each call emits the changes of the whole unsettled
-    region, which replace whatever an earlier batch said about that region.
+    Each call with new events re-states the hour's local run starts: its
+    first event and every event whose predecessor within the hour has
+    another level.  Keying by hour keeps any one state to an hour of one
+    user's events, however busy the user.
     """
-    (user,) = key
-    final_level = None
-    buf = pd.DataFrame({"ts": [], "sid": [], "item": [], "level": []})
+    user, bucket = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    ts, sid, item, level = ([], [], [], [])
     if state.exists:
-        final_level, ts, sid, item, level = state.get
-        buf = pd.DataFrame({"ts": ts, "sid": sid, "item": item, "level": level})
+        ts, sid, item, level = (list(x) for x in state.get)
+    buf = pd.DataFrame({"ts": ts, "sid": sid, "item": item, "level": level}, dtype="object")
     new = [b.rename(columns={"sessionId": "sid", "itemInSession": "item"})[["ts", "sid", "item", "level"]]
-           for b in batches]
-    arrived = sum(len(b) for b in new)
-    if new:
-        buf = pd.concat([buf] + new, ignore_index=True)
+           for b in batches if len(b)]
+    if not new:
+        return
+    buf = pd.concat([buf] + [n.astype("object") for n in new], ignore_index=True)
     buf = buf.sort_values(["ts", "sid", "item"], na_position="first", kind="mergesort").reset_index(drop=True)
-    if arrived and len(buf):
-        prev = [final_level] + list(buf["level"][:-1])
-        rows = [(user, int(t), p, lv, int(buf["ts"].iloc[0]))
-                for t, p, lv in zip(buf["ts"], prev, buf["level"]) if p is not None and p != lv]
-        region = int(buf["ts"].iloc[0])
-        out = pd.DataFrame(rows, columns=["user_id", "ts", "old_level", "new_level", "region_start"])
-        if out.empty:
-            # An empty region still replaces what earlier batches said about it.
-            out = pd.DataFrame([(user, None, None, None, region)],
-                               columns=["user_id", "ts", "old_level", "new_level", "region_start"])
-        yield out
-    watermark = state.getCurrentWatermarkMs()
-    settled = buf[buf["ts"] < watermark] if watermark > 0 else buf.iloc[0:0]
-    if len(settled):
-        final_level = settled["level"].iloc[-1]
-    rest = buf[~buf.index.isin(settled.index)]
+    prev = buf["level"].shift(1)
+    starts = buf[(buf.index == 0) | (buf["level"] != prev)]
+    yield pd.DataFrame({
+        "user_id": user, "bucket": bucket,
+        "ts": [int(x) for x in starts["ts"]],
+        "sid": [None if pd.isna(x) else int(x) for x in starts["sid"]],
+        "item": [None if pd.isna(x) else int(x) for x in starts["item"]],
+        "level": list(starts["level"]),
+    })
     state.update((
-        final_level,
-        [int(x) for x in rest["ts"]],
-        [None if pd.isna(x) else int(x) for x in rest["sid"]],
-        [None if pd.isna(x) else int(x) for x in rest["item"]],
-        list(rest["level"]),
+        [int(x) for x in buf["ts"]],
+        [None if pd.isna(x) else int(x) for x in buf["sid"]],
+        [None if pd.isna(x) else int(x) for x in buf["item"]],
+        list(buf["level"]),
     ))
-    if len(rest):
-        state.setTimeoutTimestamp(int(rest["ts"].min()) + 1)
+    state.setTimeoutTimestamp((int(bucket) + 1) * HOUR_MS)
 
 
 def level_changes(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """One row per known user's level change, in the order of ts, sessionId, itemInSession."""
+    """One row per known user's level change, in the order of ts, sessionId, itemInSession.
+
+    The stream keeps (user, hour) buckets; :func:`read_level_changes` joins
+    the buckets of each user in order.
+    """
     e = (
         events.where(is_known_user() & F.col("ts").isNotNull() & F.col("level").isNotNull())
-        .select("userId", "ts", "sessionId", "itemInSession", "level")
+        .select("userId", "ts", "sessionId", "itemInSession", "level",
+                F.floor(F.col("ts") / F.lit(HOUR_MS)).alias("bucket"))
         .withColumn("event_time", event_time())
         .withWatermark("event_time", LATENESS)
     )
-    changes = e.groupBy("userId").applyInPandasWithState(
-        _level_changes, _CHANGE_SCHEMA, _LEVEL_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    starts = e.groupBy("userId", "bucket").applyInPandasWithState(
+        _bucket_run_starts, _RUN_START_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    writer = changes.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
+    writer = starts.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
 
 def read_level_changes(spark: SparkSession, sink: str) -> DataFrame:
-    """Current level changes: each row stands unless a later batch re-described its region."""
-    v = spark.read.schema(_CHANGE_SCHEMA + ", batch_id int").parquet(sink)
-    regions = v.groupBy("user_id", "batch_id").agg(F.min("region_start").alias("region_start"))
-    cutoffs = later_batch_cutoff(regions, "user_id").select("user_id", "batch_id", "cutoff")
-    kept = v.where(F.col("ts").isNotNull()).join(cutoffs, ["user_id", "batch_id"])
-    return kept.where(F.col("cutoff").isNull() | (F.col("ts") < F.col("cutoff"))).select(
-        "user_id", "ts", "old_level", "new_level"
+    """Level changes from the newest run starts of every (user, hour).
+
+    A bucket's first run start changes the level only if the previous
+    bucket ended on another level, so the run starts of a user (one per
+    hour plus one per change) are ordered and compared with their predecessor.
+    """
+    v = spark.read.schema(_RUN_START_SCHEMA + ", batch_id int").parquet(sink)
+    newest = v.withColumn("newest", F.max("batch_id").over(Window.partitionBy("user_id", "bucket")))
+    starts = newest.where(F.col("batch_id") == F.col("newest"))
+    w = Window.partitionBy("user_id").orderBy(
+        "ts", F.col("sid").asc_nulls_first(), F.col("item").asc_nulls_first()
+    )
+    changes = starts.withColumn("old_level", F.lag("level").over(w))
+    return changes.where(F.col("old_level").isNotNull() & (F.col("old_level") != F.col("level"))).select(
+        "user_id", "ts", "old_level", F.col("level").alias("new_level")
     )

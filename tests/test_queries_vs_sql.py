@@ -29,6 +29,7 @@ CASES = {
     "events_with_time": (star.events_with_time, facts.EVENTS_WITH_TIME_SQL),
     "unmatched_plays": (star.unmatched_plays, facts.UNMATCHED_PLAYS_SQL),
     "match_rate_by_day": (star.match_rate_by_day, facts.MATCH_RATE_BY_DAY_SQL),
+    "preview_table": (star.preview_table, star.PREVIEW_TABLE_SQL),
     "top_songs": (reports.top_songs, activity.TOP_SONGS_SQL),
     "top_artists": (reports.top_artists, activity.TOP_ARTISTS_SQL),
     "plays_by_hour": (reports.plays_by_hour, activity.PLAYS_BY_HOUR_SQL),
