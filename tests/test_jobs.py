@@ -115,3 +115,44 @@ def test_quarantine_keeps_unreadable_lines(spark, scratch_dir):
     assert [(r.line_no, r.ts, r.sessionId, r.length, r.userId) for r in good] == [
         (1, 5, None, None, "1"), (5, None, None, None, "7")]
     assert sorted(r.line_no for r in parsed.quarantine.collect()) == [2, 3, 4]
+
+
+def _files(path):
+    import os
+    out = {}
+    for d, _, names in os.walk(path):
+        for n in names:
+            if n.endswith(".parquet"):
+                p = os.path.join(d, n)
+                out[p] = os.path.getmtime(p)
+    return out
+
+
+def test_month_overwrite_leaves_other_months_untouched(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    catalog, events = read_song_data(spark, root), read_log_data(spark, root)
+    path = scratch_dir + "/songplays"
+    loads.start_songplays(spark, events, catalog, path)
+    new = parse_log_lines(read_landing_files(spark, root)).records.where("ts < 1727740800000")  # September only
+    before = _files(path)
+    loads.songplays_month_overwrite(spark, events, new, catalog, path).count()
+    after = _files(path)
+    untouched = {p: t for p, t in before.items() if "month=9" not in p}
+    assert untouched and all(after.get(p) == t for p, t in untouched.items())
+    assert any("month=9" in p and p not in before for p in after)
+
+
+def test_refresh_entry_point_exit_status(scratch_dir):
+    import os
+    import subprocess
+    import sys
+
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join(
+        p for p in (os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")) if p))
+    bad = subprocess.run(
+        [sys.executable, "-m", "encore.plans.refresh", "--input", scratch_dir + "/missing",
+         "--output", scratch_dir + "/out", "--layout", "staged"],
+        env=env, capture_output=True, timeout=600,
+    )
+    assert bad.returncode == 1
+    assert not os.path.exists(scratch_dir + "/out/users_table")
