@@ -82,6 +82,25 @@ def fact_songplays(events: DataFrame, lookup: DataFrame) -> DataFrame:
     return to_fact_columns(matched_plays(events, lookup))
 
 
+def fact_songplays_via_time(events: DataFrame, lookup: DataFrame, time: DataFrame) -> DataFrame:
+    """The songplays fact with year and month looked up in the time dimension.
+
+    The same rows as :func:`fact_songplays`: the time dimension holds each
+    play ``ts`` exactly once, so the extra many-to-one join on ``ts`` neither
+    drops nor repeats a row.  Use it when the time dimension is the source
+    of truth for calendar fields.
+    """
+    pairs = matched_plays(events, lookup).alias("p")
+    t = time.select("ts", "year", "month").alias("t")
+    return pairs.join(t, F.col("p.ts") == F.col("t.ts"), "inner").select(
+        F.col("p.ts").alias("ts"), F.col("t.year").alias("year"), F.col("t.month").alias("month"),
+        F.col("p.userId").alias("user_id"), F.col("p.level").alias("level"),
+        F.col("p.song_id").alias("song_id"), F.col("p.artist_id").alias("artist_id"),
+        F.col("p.sessionId").alias("session_id"), F.col("p.location").alias("location"),
+        F.col("p.userAgent").alias("user_agent"),
+    )
+
+
 def songplay_ids(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """The fact with a stable ``songplay_id`` in front.
 

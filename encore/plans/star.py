@@ -61,6 +61,11 @@ def fact_songplays(spark: SparkSession, root: str) -> DataFrame:
     return fact(spark, root)
 
 
+def join_star(spark: SparkSession, root: str) -> DataFrame:
+    events = read_log_data(spark, root)
+    return facts.fact_songplays_via_time(events, lookup(spark, root), dimensions.dim_time(events))
+
+
 def fact_songplays_direct(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_songplays_direct(read_log_data(spark, root), read_song_data(spark, root))
 

@@ -25,6 +25,7 @@ CASES = {
     "song_lookup": (star.song_lookup, dimensions.SONG_LOOKUP_SQL),
     "fact_songplays": (star.fact_songplays, facts.FACT_SONGPLAYS_SQL),
     "fact_songplays_direct": (star.fact_songplays_direct, facts.FACT_SONGPLAYS_DIRECT_SQL),
+    "join_star": (star.join_star, facts.FACT_SONGPLAYS_SQL),
     "time_of_matched_plays": (star.time_of_matched_plays, facts.TIME_OF_MATCHED_PLAYS_SQL),
     "events_with_time": (star.events_with_time, facts.EVENTS_WITH_TIME_SQL),
     "unmatched_plays": (star.unmatched_plays, facts.UNMATCHED_PLAYS_SQL),
