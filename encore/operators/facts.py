@@ -199,11 +199,12 @@ def normalized_song_match(events: DataFrame, lookup: DataFrame, tolerance: float
     """Fact rows for plays matched loosely: normalized text and lengths within ``tolerance``.
 
     Text is compared in normal form (NFC, trimmed, case-folded).  The Python
-    normalizer runs once per distinct (song, artist) pair of the plays and
-    once per distinct (title, name) pair of the lookup, not once per event;
-    the normalized keys are then joined back and matched by an equi-join on
-    the two texts plus a range check on the length.  Every exact match is
-    kept, so the exact fact is a subset of this one.
+    normalizer runs once per distinct (song, artist) text pair of the plays
+    and once per distinct (title, name) pair of the lookup, never per event.
+    Those distinct pairs are matched to lookup rows first; the plays are then
+    joined once, on their raw texts, to the candidates and kept when the
+    lengths agree within ``tolerance``.  Every exact match is kept, so the
+    exact fact is a subset of this one.
     """
     plays = timed_plays(events)
     play_texts = plays.select("song", "artist").distinct().select(
@@ -213,14 +214,19 @@ def normalized_song_match(events: DataFrame, lookup: DataFrame, tolerance: float
         "title", "artist_name",
         normal_form("title").alias("n_title"), normal_form("artist_name").alias("n_name"),
     )
-    p = plays.join(play_texts, ["song", "artist"], "inner").alias("p")
-    s = lookup.join(lookup_texts, ["title", "artist_name"], "inner").alias("s")
-    close = (F.col("p.length") == F.col("s.duration")) | (
-        F.abs(F.col("p.length") - F.col("s.duration")) <= F.lit(tolerance)
+    normalized_lookup = lookup.join(lookup_texts, ["title", "artist_name"], "inner")
+    candidates = play_texts.join(
+        normalized_lookup,
+        (F.col("n_song") == F.col("n_title")) & (F.col("n_artist") == F.col("n_name")),
+        "inner",
+    ).select("song", "artist", "duration", "song_id", "artist_id").alias("c")
+    p = plays.alias("p")
+    close = (F.col("p.length") == F.col("c.duration")) | (
+        F.abs(F.col("p.length") - F.col("c.duration")) <= F.lit(tolerance)
     )
-    cond = (F.col("p.n_song") == F.col("s.n_title")) & (F.col("p.n_artist") == F.col("s.n_name")) & close
-    pairs = p.join(s, cond, "inner").select(
-        "p.ts", "p.userId", "p.level", "s.song_id", "s.artist_id", "p.sessionId", "p.location", "p.userAgent"
+    cond = (F.col("p.song") == F.col("c.song")) & (F.col("p.artist") == F.col("c.artist")) & close
+    pairs = p.join(candidates, cond, "inner").select(
+        "p.ts", "p.userId", "p.level", "c.song_id", "c.artist_id", "p.sessionId", "p.location", "p.userAgent"
     )
     return to_fact_columns(pairs)
 
