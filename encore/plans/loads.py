@@ -8,13 +8,13 @@
 * :func:`incremental_log_load` — append new log files to songplays, each file once.
 
 Each job returns one small DataFrame describing what it stored.  Row counts
-are read back from the stored tables, so they describe what is on disk.
+are observed on the write jobs themselves, so reporting them costs no extra
+scan of the stored tables.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,26 +35,20 @@ from encore.sources.tables import read_inputs, read_landing_files, read_log_data
 log = logging.getLogger(__name__)
 
 
-def table_counts(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
-    """``(table_name, row_count)`` of stored tables, counted from the files on disk."""
-    parts = [
-        storage.load(spark, root, t).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(t).alias("table_name"), "row_count")
-        for t in tables
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """``(table_name, row_count)`` rows, one per stored table."""
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def store_catalog(catalog: DataFrame, output_root: str) -> None:
-    """Write the songs (partitioned by year and artist) and artists tables."""
-    storage.store(dimensions.dim_songs(catalog), output_root, "songs")
-    storage.store(dimensions.dim_artists(catalog), output_root, "artists")
+def store_catalog(catalog: DataFrame, output_root: str) -> dict[str, int]:
+    """Write the songs (partitioned by year and artist) and artists tables; return row counts."""
+    return {
+        "songs": storage.store(dimensions.dim_songs(catalog), output_root, "songs"),
+        "artists": storage.store(dimensions.dim_artists(catalog), output_root, "artists"),
+    }
 
 
-def store_activity(spark: SparkSession, events: DataFrame, output_root: str) -> None:
+def store_activity(spark: SparkSession, events: DataFrame, output_root: str) -> dict[str, int]:
     """Write users, time and songplays from ``events`` and the stored catalog tables.
 
     The song lookup is built from the songs and artists *read back* from
@@ -70,23 +64,23 @@ def store_activity(spark: SparkSession, events: DataFrame, output_root: str) ->
     try:
         lookup = dimensions.song_lookup(storage.load(spark, output_root, "songs"),
                                         storage.load(spark, output_root, "artists"))
-        storage.store(dimensions.dim_users(plays), output_root, "users")
-        storage.store(dimensions.dim_time(plays), output_root, "time")
-        storage.store(facts.fact_songplays(plays, lookup), output_root, "songplays")
+        return {
+            "users": storage.store(dimensions.dim_users(plays), output_root, "users"),
+            "time": storage.store(dimensions.dim_time(plays), output_root, "time"),
+            "songplays": storage.store(facts.fact_songplays(plays, lookup), output_root, "songplays"),
+        }
     finally:
         plays.unpersist()
 
 
 def catalog_load(spark: SparkSession, catalog: DataFrame, output_root: str) -> DataFrame:
     """Store songs and artists built from ``catalog``; return their row counts."""
-    store_catalog(catalog, output_root)
-    return table_counts(spark, output_root, ["songs", "artists"])
+    return table_counts(spark, store_catalog(catalog, output_root))
 
 
 def activity_load(spark: SparkSession, events: DataFrame, output_root: str) -> DataFrame:
     """Store users, time and songplays from ``events`` and the stored catalog; return row counts."""
-    store_activity(spark, events, output_root)
-    return table_counts(spark, output_root, ["users", "time", "songplays"])
+    return table_counts(spark, store_activity(spark, events, output_root))
 
 
 def full_refresh(spark: SparkSession, input_root: str, output_root: str, layout: str = "staged") -> DataFrame:
@@ -97,9 +91,9 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, layout:
     never starts.  Every table is replaced in full.
     """
     catalog, events = read_inputs(spark, input_root, layout)
-    store_catalog(catalog, output_root)
-    store_activity(spark, events, output_root)
-    return table_counts(spark, output_root, ["songs", "artists", "users", "time", "songplays"])
+    counts = store_catalog(catalog, output_root)
+    counts.update(store_activity(spark, events, output_root))
+    return table_counts(spark, counts)
 
 
 def songs_round_trip(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
