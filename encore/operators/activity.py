@@ -321,7 +321,7 @@ def songs_never_played(songs: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data and log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 _FACT = f"({FACT_SONGPLAYS_SQL})"
 _TIMED_PLAYS = f"({TIMED_PLAYS_SQL})"
 _KNOWN = "userId IS NOT NULL AND userId <> ''"

@@ -95,7 +95,7 @@ def users_level_history(events: DataFrame, bucket_ms: int = timeparts.MS_PER_HOU
     )
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data and log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 ARTISTS_ONE_ROW_SQL = """
 WITH v AS (SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude,
                   count(*) AS n, count(song_id) AS s

@@ -88,7 +88,7 @@ def song_lookup_from_catalog(catalog: DataFrame) -> DataFrame:
     return song_lookup(dim_songs(catalog), dim_artists(catalog))
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data and log_data,
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data,
 # stating what each dimension returns; the tests compare the builders with it.
 # epoch_ms(bigint) converts exactly, and DuckDB counts Sunday as 0, hence + 1.
 DIM_SONGS_SQL = """

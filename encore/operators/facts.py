@@ -231,7 +231,7 @@ def normalized_song_match(events: DataFrame, lookup: DataFrame, tolerance: float
     return to_fact_columns(pairs)
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data and log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 TIMED_PLAYS_SQL = "SELECT * FROM log_data WHERE page = 'NextSong' AND ts IS NOT NULL"
 
 FACT_SONGPLAYS_SQL = f"""

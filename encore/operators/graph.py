@@ -9,7 +9,7 @@ converge.  Each iteration's result is cut from its lineage with
 executor recomputes at most one iteration and plans stay small.  The edge
 list is hash-partitioned by source once and persisted, so iterations shuffle
 only the per-node messages.  Only the convergence figure (one number per
-iteration) reaches the driver.
+iteration) reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ def artist_co_listen_components(events: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over a table named log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over a table named log_data.
 SONG_TRANSITIONS_SQL = """
 WITH items AS (SELECT sessionId, itemInSession, song, artist,
                       row_number() OVER (PARTITION BY sessionId, itemInSession

@@ -54,7 +54,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over a table named log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over a table named log_data.
 FILTER_PLAYS_SQL = "SELECT * FROM log_data WHERE page = 'NextSong'"
 
 PLAYS_OF_KNOWN_USERS_SQL = "SELECT * FROM log_data WHERE page = 'NextSong' AND userId IS NOT NULL"

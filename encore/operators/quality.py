@@ -105,7 +105,7 @@ def late_events_report(events: DataFrame) -> DataFrame:
     return per
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data and log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 DUPLICATE_SONG_IDS_SQL = """
 SELECT song_id, count(*) AS records,
        (SELECT count(*) FROM (SELECT DISTINCT title, artist_id, artist_name, year, duration

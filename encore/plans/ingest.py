@@ -45,7 +45,7 @@ def _ingest_sql(fields: list[tuple[str, str]], path_regex: str) -> str:
             f"WHERE regexp_full_match(path, '{path_regex}') AND json_valid(line) AND json_type(line) = 'OBJECT'")
 
 
-# Reference SQL (DuckDB dialect) over a table named landing_files.
+# The same results stated in SQL (DuckDB dialect), for the tests, over a table named landing_files.
 _SONG_TYPES = [
     ("num_songs", "bigint"), ("artist_id", "string"), ("artist_latitude", "double"),
     ("artist_longitude", "double"), ("artist_location", "string"), ("artist_name", "string"),

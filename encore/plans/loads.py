@@ -217,7 +217,7 @@ def incremental_log_load_query(spark: SparkSession, root: str) -> DataFrame:
     return incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path)
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data, log_data and landing_files.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data, log_data and landing_files.
 def _fact_over(events: str) -> str:
     return FACT_SONGPLAYS_SQL.replace("FROM log_data", f"FROM ({events})")
 

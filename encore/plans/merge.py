@@ -119,7 +119,7 @@ def catalog_upsert_query(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(spark, f"{base}/songs", new, _SONG_KEYS, schemas.SONG_VERSIONS)
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data, log_data and landing_files.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data, log_data and landing_files.
 _LOG_COLUMNS = ", ".join(schemas.LOG_DATA.fieldNames())
 # Remaining ties are broken the way max() over the version struct breaks them.
 _LOG_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in schemas.LOG_DATA.fieldNames()

@@ -102,7 +102,7 @@ def preview_table(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return explore.preview_table(fact(spark, root), n)
 
 
-# Reference SQL (DuckDB dialect) over tables named song_data and log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 PREVIEW_TABLE_SQL = f"""
 SELECT * FROM ({facts.FACT_SONGPLAYS_SQL})
 ORDER BY ts NULLS FIRST, year NULLS FIRST, month NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,

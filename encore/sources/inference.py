@@ -4,7 +4,7 @@ Production reads declare their schemas; this report shows what Spark would
 infer from the files, field by field, to review a new drop or to update a
 declared schema.  Inference is Spark's own JSON inference over the files
 (one distributed pass); only the resulting field list, a handful of names,
-reaches the driver.
+reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ def stream_enrich_plays(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "stream_enrich_plays", job, jobs.read_songplays)
 
 
-# Reference SQL (DuckDB dialect) over a table named log_data.
+# The same results stated in SQL (DuckDB dialect), for the tests, over a table named log_data.
 _KNOWN = "userId IS NOT NULL AND userId <> ''"
 
 STREAM_PLAYS_PER_ARTIST_HOUR_SQL = """

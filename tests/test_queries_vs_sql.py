@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables.
+"""Every query with a SQL statement of its result returns the same rows as DuckDB over the same tables.
 
 Run over the small scale and over the odd tables (nulls, repeated rows and
 repeated keys), in a session whose time zone is not UTC.
