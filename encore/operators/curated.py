@@ -91,7 +91,7 @@ def users_level_history(events: DataFrame, bucket_ms: int = timeparts.MS_PER_HOU
         "level",
         F.col("ts").alias("valid_from"),
         "valid_to",
-        F.lead("ts").over(w_user).isNull().alias("is_current"),
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 

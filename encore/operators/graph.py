@@ -55,7 +55,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     uniform; ranks sum to 1.  Iterates until the summed absolute change is
     below ``tol`` (``max_iter`` only guards against a non-converging input).
     """
-    spark = nodes.sparkSession
     nodes = _checkpointed(nodes.select("id").distinct())
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
