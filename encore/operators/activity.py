@@ -189,6 +189,24 @@ def artist_listeners(fact: DataFrame) -> DataFrame:
     )
 
 
+def artist_daily_plays(fact: DataFrame) -> DataFrame:
+    """Per artist and UTC day: songplays rows and distinct known listeners.
+
+    A compact daily rollup of the fact for trend dashboards: later questions
+    over days or weeks of one artist read this instead of the fact.
+    """
+    per_day = fact.select("artist_id", timeparts.epoch_day("ts").alias("d"), "user_id")
+    rows = per_day.groupBy("artist_id", "d").agg(F.count(F.lit(1)).alias("plays"))
+    listeners = (
+        per_day.where(is_known_user("user_id")).select("artist_id", "d", "user_id").distinct()
+        .groupBy("artist_id", "d").agg(F.count(F.lit(1)).alias("listeners"))
+    )
+    return rows.join(listeners, ["artist_id", "d"], "left").select(
+        "artist_id", timeparts.day_to_date("d").alias("day"), "plays",
+        F.coalesce("listeners", F.lit(0)).alias("listeners"),
+    )
+
+
 def new_vs_returning_users(events: DataFrame) -> DataFrame:
     """Per UTC day: active known users seen for the first time, and returning ones."""
     user_days = _known_timed(events).select("userId", timeparts.epoch_day("ts").alias("d")).distinct()
@@ -423,6 +441,12 @@ SELECT artist_id, count(*) AS plays,
 FROM {_FACT} GROUP BY artist_id
 """
 
+ARTIST_DAILY_PLAYS_SQL = f"""
+SELECT artist_id, CAST(epoch_ms(ts) AS DATE) AS day, count(*) AS plays,
+       count(DISTINCT CASE WHEN user_id IS NOT NULL AND user_id <> '' THEN user_id END) AS listeners
+FROM {_FACT} GROUP BY 1, 2
+"""
+
 NEW_VS_RETURNING_USERS_SQL = f"""
 WITH ud AS (SELECT DISTINCT userId, {_DAY} AS day FROM log_data WHERE {_KNOWN} AND ts IS NOT NULL),
      f AS (SELECT userId, min(day) AS first_day FROM ud GROUP BY userId)

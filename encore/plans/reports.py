@@ -68,6 +68,10 @@ def artist_listeners(spark: SparkSession, root: str) -> DataFrame:
     return activity.artist_listeners(fact(spark, root))
 
 
+def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    return activity.artist_daily_plays(fact(spark, root))
+
+
 def new_vs_returning_users(spark: SparkSession, root: str) -> DataFrame:
     return activity.new_vs_returning_users(read_log_data(spark, root))
 

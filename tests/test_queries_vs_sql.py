@@ -45,6 +45,7 @@ CASES = {
     "session_summary": (reports.session_summary, activity.SESSION_SUMMARY_SQL),
     "user_listening_time": (reports.user_listening_time, activity.USER_LISTENING_TIME_SQL),
     "artist_listeners": (reports.artist_listeners, activity.ARTIST_LISTENERS_SQL),
+    "artist_daily_plays": (reports.artist_daily_plays, activity.ARTIST_DAILY_PLAYS_SQL),
     "new_vs_returning_users": (reports.new_vs_returning_users, activity.NEW_VS_RETURNING_USERS_SQL),
     "weekly_retention": (reports.weekly_retention, activity.WEEKLY_RETENTION_SQL),
     "upgrade_funnel": (reports.upgrade_funnel, activity.UPGRADE_FUNNEL_SQL),
