@@ -54,23 +54,18 @@ def store_activity(spark: SparkSession, events: DataFrame, output_root: str) ->
     The song lookup is built from the songs and artists *read back* from
     storage, as a later run over stored tables would see them: an
     ``artist_id`` of '' comes back null from its partition directory and
-    never matches.  The play rows feed three tables, so the pruned plays are
-    persisted (memory, spilling to disk) for the duration of the job; a lost
-    executor's blocks are recomputed from the scan.
+    never matches.  Each table scans the log on its own, pruned to the
+    columns it needs (users 6, time 2, songplays 10 of 19) with the play
+    filter pushed into the scan; that reads less than persisting every play
+    row once and reading the copy back twice.
     """
-    needed = ["page", "ts", "userId", "firstName", "lastName", "gender", "level",
-              "song", "artist", "length", "sessionId", "location", "userAgent"]
-    plays = filter_plays(events.select(*needed)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lookup = dimensions.song_lookup(storage.load(spark, output_root, "songs"),
-                                        storage.load(spark, output_root, "artists"))
-        return {
-            "users": storage.store(dimensions.dim_users(plays), output_root, "users"),
-            "time": storage.store(dimensions.dim_time(plays), output_root, "time"),
-            "songplays": storage.store(facts.fact_songplays(plays, lookup), output_root, "songplays"),
-        }
-    finally:
-        plays.unpersist()
+    lookup = dimensions.song_lookup(storage.load(spark, output_root, "songs"),
+                                    storage.load(spark, output_root, "artists"))
+    return {
+        "users": storage.store(dimensions.dim_users(events), output_root, "users"),
+        "time": storage.store(dimensions.dim_time(events), output_root, "time"),
+        "songplays": storage.store(facts.fact_songplays(events, lookup), output_root, "songplays"),
+    }
 
 
 def catalog_load(spark: SparkSession, catalog: DataFrame, output_root: str) -> DataFrame:
@@ -121,11 +116,11 @@ def songplays_month_overwrite(
 ) -> DataFrame:
     """Rebuild only the (year, month) partitions of songplays that ``new_events`` touch.
 
-    Touched months are those of the new plays with a timestamp.  For them,
-    the fact is recomputed over the old and new events together and written
-    with dynamic partition overwrite; files of other months are not touched.
-    The set of touched months is bounded by the data's time span, so the
-    semi-join that restricts the rebuild to them is broadcast-sized.
+    Touched months are those of the new plays with a timestamp.  The plays
+    of the old and new events are first restricted to those months (a
+    semi-join against a set bounded by the data's time span, so the planner
+    broadcasts it), then matched to the catalog and written with dynamic
+    partition overwrite; files of other months are not touched.
     """
     ym = _month_key()
     touched = (
@@ -134,8 +129,12 @@ def songplays_month_overwrite(
     )
     cols = [f.name for f in schemas.LOG_FIELDS.fields]
     combined = events.select(*cols).unionByName(new_events.select(*cols))
+    in_touched = (
+        filter_plays(combined).withColumns({"year": ym["year"], "month": ym["month"]})
+        .join(touched, ["year", "month"], "left_semi").drop("year", "month")
+    )
     lookup = dimensions.song_lookup_from_catalog(catalog)
-    rebuilt = facts.fact_songplays(combined, lookup).join(touched, ["year", "month"], "left_semi")
+    rebuilt = facts.fact_songplays(in_touched, lookup)
     storage.write_table(rebuilt, songplays_path, schemas.PARTITIONS["songplays"], overwrite="dynamic")
     return storage.read_table(spark, songplays_path, schemas.SONGPLAYS)
 
