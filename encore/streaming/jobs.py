@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from encore import schemas
 from encore.operators import dimensions, facts
 from encore.operators.plays import filter_plays, is_known_user, is_play
+from encore.session import checkpoint_root
 from encore.streaming.sources import event_time, file_date_ms, later_batch_cutoff, latest_versions, versioned_sink
 
 LATENESS = "7 days"
@@ -40,11 +41,14 @@ def enrich_plays(events: DataFrame, lookup: DataFrame, sink: str, checkpoint: st
                  trigger: dict | None = None) -> StreamingQuery:
     """Append each arriving play, matched to the static song lookup, to songplays.
 
-    A stream-static inner join: the lookup is re-read per micro-batch, so a
-    refreshed catalog is picked up.  The file sink commits each batch in its
-    metadata log, so output is exactly-once across restarts.
+    A stream-static inner join.  The lookup is materialized once when the
+    query starts (checkpointed to the shared folder), so micro-batches read
+    the stored lookup instead of re-joining the catalog each time; restart
+    the query to pick up a new catalog.  The file sink commits each batch in
+    its metadata log, so output is exactly-once across restarts.
     """
-    fact = facts.fact_songplays(events, lookup)
+    checkpoint_root(lookup.sparkSession)
+    fact = facts.fact_songplays(events, lookup.checkpoint(eager=True))
     writer = fact.writeStream.format("parquet").outputMode("append").partitionBy("year", "month")
     return _start(writer, checkpoint, trigger or {"availableNow": True}, sink)
 
