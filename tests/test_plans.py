@@ -39,3 +39,27 @@ def test_report_reads_few_columns(spark):
     plan = _formatted(reports.daily_active_users(spark, data_dir("sf0.001")))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert schema == "ReadSchema: struct<ts:bigint,userId:string>"
+
+
+def test_hot_songs_split_the_fact_join(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = star.fact_songplays(spark, data_dir("sf0.01"))
+        df.collect()
+        plan = _formatted(df)
+        assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
