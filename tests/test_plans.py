@@ -53,9 +53,12 @@ def test_hot_songs_split_the_fact_join(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        df = star.fact_songplays(spark, data_dir("sf0.01"))
+        df = star.fact_songplays(spark, data_dir("sf0.1"))
         df.collect()
-        plan = _formatted(df)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        plan = out.getvalue()
         assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
     finally:
         for k, v in saved.items():
