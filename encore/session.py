@@ -13,13 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the library relies on; adaptive execution re-plans joins and
+# Settings the library relies on.  Adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
+# Streaming state goes to RocksDB, which keeps it on local disk instead of
+# the executor heap, with changelog checkpoints so each micro-batch uploads
+# only what changed.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
