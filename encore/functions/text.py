@@ -16,19 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def _normal(value: str | None) -> str | None:
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().casefold()
-
+def normal_form(col: Column | str) -> Column:
+    """Unicode NFC, outer white space removed, then full Unicode case folding.
 
-def _normal_series(values: pd.Series) -> pd.Series:
-    return values.map(_normal, na_action="ignore")
+    The function is defined here, not at module level, so Spark ships it to
+    the Python workers by value and they need not import this package.
+    """
 
+    def normal(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: unicodedata.normalize("NFC", v).strip().casefold(), na_action="ignore")
 
-def normal_form(col: Column | str) -> Column:
-    """Unicode NFC, outer white space removed, then full Unicode case folding."""
-    return F.pandas_udf(_normal_series, StringType())(col)
+    return F.pandas_udf(normal, StringType())(col)
 
 
 # Client platforms recognised in a user-agent string, tried in this order;

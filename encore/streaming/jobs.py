@@ -119,52 +119,57 @@ _SESSION_SCHEMA = "user_id string, session_start long, session_end long, events
 _SESSION_STATE = "starts array<long>, ends array<long>, events array<long>, plays array<long>"
 
 
-def _gap_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-user state: the sessions that a late event could still change.
-
-    New events and open sessions are swept in start order; an interval whose
-    start is less than the gap after the running end joins that session, so
-    a late event can extend or bridge sessions but never split one.  Sessions
-    that end a gap before the watermark can change no more and leave the
-    state; the state is therefore bounded by the lateness bound, not by how
-    many events a user sends.  Each call with new events re-states every open
-    session, replacing what earlier batches said about that stretch of time.
-    """
-    (user,) = key
-    starts, ends, events, plays = ([], [], [], [])
-    if state.exists:
-        starts, ends, events, plays = (list(x) for x in state.get)
-    new = [b for b in batches if len(b)]
-    if new:
-        b = pd.concat(new, ignore_index=True)
-        parts = pd.DataFrame({
-            "s": list(starts) + list(b["ts"]), "e": list(ends) + list(b["ts"]),
-            "n": list(events) + [1] * len(b), "p": list(plays) + [int(x) for x in b["is_play"]],
-        }).sort_values(["s", "e"], kind="mergesort")
-        merged: list[list[int]] = []
-        for s_, e_, n_, p_ in parts.itertuples(index=False, name=None):
-            if merged and s_ - merged[-1][1] < GAP_MS:
-                last = merged[-1]
-                last[1], last[2], last[3] = max(last[1], e_), last[2] + n_, last[3] + p_
-            else:
-                merged.append([int(s_), int(e_), int(n_), int(p_)])
-        starts, ends, events, plays = (list(col) for col in zip(*merged))
-        region = starts[0]
-        yield pd.DataFrame({
-            "user_id": user, "session_start": starts, "session_end": ends,
-            "events": events, "plays": plays, "region_start": region,
-        })
-    watermark = state.getCurrentWatermarkMs()
-    keep = [i for i, e in enumerate(ends) if e + GAP_MS > watermark]
-    state.update(([starts[i] for i in keep], [ends[i] for i in keep],
-                  [events[i] for i in keep], [plays[i] for i in keep]))
-    if keep:
-        state.setTimeoutTimestamp(max(ends[i] for i in keep) + GAP_MS)
-
-
 def sessions_by_gap(events: DataFrame, sink: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Per known user, sessions split wherever 30 minutes pass without an event."""
+    """Per known user, sessions split wherever 30 minutes pass without an event.
+
+    The per-user state function is defined inside this builder so Spark
+    ships it to the Python workers by value.
+    """
+    gap_ms = GAP_MS
+
+    def gap_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Per-user state: the sessions that a late event could still change.
+
+        New events and open sessions are swept in start order; an interval whose
+        start is less than the gap after the running end joins that session, so
+        a late event can extend or bridge sessions but never split one.  Sessions
+        that end a gap before the watermark can change no more and leave the
+        state; the state is therefore bounded by the lateness bound, not by how
+        many events a user sends.  Each call with new events re-states every open
+        session, replacing what earlier batches said about that stretch of time.
+        """
+        (user,) = key
+        starts, ends, events, plays = ([], [], [], [])
+        if state.exists:
+            starts, ends, events, plays = (list(x) for x in state.get)
+        new = [b for b in batches if len(b)]
+        if new:
+            b = pd.concat(new, ignore_index=True)
+            parts = pd.DataFrame({
+                "s": list(starts) + list(b["ts"]), "e": list(ends) + list(b["ts"]),
+                "n": list(events) + [1] * len(b), "p": list(plays) + [int(x) for x in b["is_play"]],
+            }).sort_values(["s", "e"], kind="mergesort")
+            merged: list[list[int]] = []
+            for s_, e_, n_, p_ in parts.itertuples(index=False, name=None):
+                if merged and s_ - merged[-1][1] < gap_ms:
+                    last = merged[-1]
+                    last[1], last[2], last[3] = max(last[1], e_), last[2] + n_, last[3] + p_
+                else:
+                    merged.append([int(s_), int(e_), int(n_), int(p_)])
+            starts, ends, events, plays = (list(col) for col in zip(*merged))
+            region = starts[0]
+            yield pd.DataFrame({
+                "user_id": user, "session_start": starts, "session_end": ends,
+                "events": events, "plays": plays, "region_start": region,
+            })
+        watermark = state.getCurrentWatermarkMs()
+        keep = [i for i, e in enumerate(ends) if e + gap_ms > watermark]
+        state.update(([starts[i] for i in keep], [ends[i] for i in keep],
+                      [events[i] for i in keep], [plays[i] for i in keep]))
+        if keep:
+            state.setTimeoutTimestamp(max(ends[i] for i in keep) + gap_ms)
+
     e = (
         events.where(is_known_user() & F.col("ts").isNotNull())
         .select("userId", "ts", F.coalesce(is_play(), F.lit(False)).cast("int").alias("is_play"))
@@ -172,7 +177,7 @@ def sessions_by_gap(events: DataFrame, sink: str, checkpoint: str,
         .withWatermark("event_time", LATENESS)
     )
     sessions = e.groupBy("userId").applyInPandasWithState(
-        _gap_sessions, _SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        gap_sessions, _SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = sessions.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
@@ -220,52 +225,54 @@ _RUN_START_SCHEMA = "user_id string, bucket long, ts long, sid long, item long,
 _BUCKET_STATE = "ts array<long>, sid array<long>, item array<long>, level array<string>"
 
 
-def _bucket_run_starts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per (user, hour): that hour's events, until the watermark passes the hour.
-
-    Each call with new events re-states the hour's local run starts: its
-    first event and every event whose predecessor within the hour has
-    another level.  Keying by hour keeps any one state to an hour of one
-    user's events, however busy the user.
-    """
-    user, bucket = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    ts, sid, item, level = ([], [], [], [])
-    if state.exists:
-        ts, sid, item, level = (list(x) for x in state.get)
-    buf = pd.DataFrame({"ts": ts, "sid": sid, "item": item, "level": level}, dtype="object")
-    new = [b.rename(columns={"sessionId": "sid", "itemInSession": "item"})[["ts", "sid", "item", "level"]]
-           for b in batches if len(b)]
-    if not new:
-        return
-    buf = pd.concat([buf] + [n.astype("object") for n in new], ignore_index=True)
-    buf = buf.sort_values(["ts", "sid", "item"], na_position="first", kind="mergesort").reset_index(drop=True)
-    prev = buf["level"].shift(1)
-    starts = buf[(buf.index == 0) | (buf["level"] != prev)]
-    yield pd.DataFrame({
-        "user_id": user, "bucket": bucket,
-        "ts": [int(x) for x in starts["ts"]],
-        "sid": [None if pd.isna(x) else int(x) for x in starts["sid"]],
-        "item": [None if pd.isna(x) else int(x) for x in starts["item"]],
-        "level": list(starts["level"]),
-    })
-    state.update((
-        [int(x) for x in buf["ts"]],
-        [None if pd.isna(x) else int(x) for x in buf["sid"]],
-        [None if pd.isna(x) else int(x) for x in buf["item"]],
-        list(buf["level"]),
-    ))
-    state.setTimeoutTimestamp((int(bucket) + 1) * HOUR_MS)
-
-
 def level_changes(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """One row per known user's level change, in the order of ts, sessionId, itemInSession.
 
     The stream keeps (user, hour) buckets; :func:`read_level_changes` joins
-    the buckets of each user in order.
+    the buckets of each user in order.  The state function is defined inside
+    this builder so Spark ships it to the Python workers by value.
     """
+    hour_ms = HOUR_MS
+
+    def bucket_run_starts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """State per (user, hour): that hour's events, until the watermark passes the hour.
+
+        Each call with new events re-states the hour's local run starts: its
+        first event and every event whose predecessor within the hour has
+        another level.  Keying by hour keeps any one state to an hour of one
+        user's events, however busy the user.
+        """
+        user, bucket = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        ts, sid, item, level = ([], [], [], [])
+        if state.exists:
+            ts, sid, item, level = (list(x) for x in state.get)
+        buf = pd.DataFrame({"ts": ts, "sid": sid, "item": item, "level": level}, dtype="object")
+        new = [b.rename(columns={"sessionId": "sid", "itemInSession": "item"})[["ts", "sid", "item", "level"]]
+               for b in batches if len(b)]
+        if not new:
+            return
+        buf = pd.concat([buf] + [n.astype("object") for n in new], ignore_index=True)
+        buf = buf.sort_values(["ts", "sid", "item"], na_position="first", kind="mergesort").reset_index(drop=True)
+        prev = buf["level"].shift(1)
+        starts = buf[(buf.index == 0) | (buf["level"] != prev)]
+        yield pd.DataFrame({
+            "user_id": user, "bucket": bucket,
+            "ts": [int(x) for x in starts["ts"]],
+            "sid": [None if pd.isna(x) else int(x) for x in starts["sid"]],
+            "item": [None if pd.isna(x) else int(x) for x in starts["item"]],
+            "level": list(starts["level"]),
+        })
+        state.update((
+            [int(x) for x in buf["ts"]],
+            [None if pd.isna(x) else int(x) for x in buf["sid"]],
+            [None if pd.isna(x) else int(x) for x in buf["item"]],
+            list(buf["level"]),
+        ))
+        state.setTimeoutTimestamp((int(bucket) + 1) * hour_ms)
+
     e = (
         events.where(is_known_user() & F.col("ts").isNotNull() & F.col("level").isNotNull())
         .select("userId", "ts", "sessionId", "itemInSession", "level",
@@ -274,7 +281,7 @@ def level_changes(events: DataFrame, sink: str, checkpoint: str, trigger: dict |
         .withWatermark("event_time", LATENESS)
     )
     starts = e.groupBy("userId", "bucket").applyInPandasWithState(
-        _bucket_run_starts, _RUN_START_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        bucket_run_starts, _RUN_START_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     writer = starts.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
