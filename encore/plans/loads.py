@@ -6,6 +6,7 @@
 * :func:`full_refresh` — both halves in order, each table fully replaced.
 * :func:`songplays_month_overwrite` — rebuild only the months new events touch.
 * :func:`incremental_log_load` — append new log files to songplays, each file once.
+* :func:`compact_table` — rewrite the small files appends leave into fewer files.
 
 Each job returns one small DataFrame describing what it stored.  Row counts
 are observed on the write jobs themselves, so reporting them costs no extra
@@ -166,6 +167,23 @@ def incremental_log_load(
     return storage.read_table(spark, songplays_path, schemas.SONGPLAYS)
 
 
+def compact_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...],
+                  staging: str) -> DataFrame:
+    """Rewrite the partitions of a stored table into fewer, larger files.
+
+    Incremental appends leave one more small file per partition and load.
+    The table is read, clustered on its partition columns (adaptive
+    execution sizes the output files), written to ``staging`` and copied
+    back with dynamic partition overwrite, which replaces each partition's
+    files as a whole; a table is never read and overwritten by one job.
+    Rows are unchanged.
+    """
+    current = storage.read_table(spark, path, schema)
+    storage.write_table(current, staging, partition_by)
+    storage.write_table(storage.read_table(spark, staging, schema), path, partition_by, overwrite="dynamic")
+    return storage.read_table(spark, path, schema)
+
+
 def start_songplays(spark: SparkSession, events: DataFrame, catalog: DataFrame, songplays_path: str) -> None:
     """Store the songplays fact of ``events`` as the starting state of an update job."""
     lookup = dimensions.song_lookup_from_catalog(catalog)
@@ -206,6 +224,18 @@ def songplays_month_overwrite_query(spark: SparkSession, root: str) -> DataFrame
     return songplays_month_overwrite(spark, events, new_events, catalog, path)
 
 
+def songplays_compaction_query(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "songplays_compaction")
+    songplays_path, manifest_path = f"{base}/songplays", f"{base}/loaded_files"
+    catalog, events = read_song_data(spark, root), read_log_data(spark, root)
+    start_songplays(spark, events, catalog, songplays_path)
+    start_manifest(spark, events, manifest_path)
+    new_events = parse_log_lines(read_landing_files(spark, root)).keep_quarantine(f"{base}/quarantine")
+    incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path)
+    return compact_table(spark, songplays_path, schemas.SONGPLAYS, schemas.PARTITIONS["songplays"],
+                         f"{base}/staging")
+
+
 def incremental_log_load_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "incremental_log_load")
     songplays_path, manifest_path = f"{base}/songplays", f"{base}/loaded_files"

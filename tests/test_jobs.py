@@ -20,6 +20,7 @@ CASES = {
     "full_refresh": (loads.full_refresh_query, loads.FULL_REFRESH_SQL),
     "partitioned_songs_round_trip": (loads.partitioned_songs_round_trip_query, loads.PARTITIONED_SONGS_ROUND_TRIP_SQL),
     "incremental_log_load": (loads.incremental_log_load_query, loads.INCREMENTAL_LOG_LOAD_SQL),
+    "songplays_compaction": (loads.songplays_compaction_query, loads.INCREMENTAL_LOG_LOAD_SQL),
     "songplays_month_overwrite": (loads.songplays_month_overwrite_query, loads.SONGPLAYS_MONTH_OVERWRITE_SQL),
     "songplays_merge": (merge.songplays_merge_query, merge.SONGPLAYS_MERGE_SQL),
     "catalog_upsert": (merge.catalog_upsert_query, merge.CATALOG_UPSERT_SQL),
@@ -156,3 +157,17 @@ def test_refresh_entry_point_exit_status(scratch_dir):
     )
     assert bad.returncode == 1
     assert not os.path.exists(scratch_dir + "/out/users_table")
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    catalog, events = read_song_data(spark, root), read_log_data(spark, root)
+    sp, mf = scratch_dir + "/songplays", scratch_dir + "/manifest"
+    loads.start_songplays(spark, events, catalog, sp)
+    loads.start_manifest(spark, events, mf)
+    new = parse_log_lines(read_landing_files(spark, root)).records
+    before_rows = rows(loads.incremental_log_load(spark, new, catalog, sp, mf).toPandas())
+    before_files = len(_files(sp))
+    after = loads.compact_table(spark, sp, schemas.SONGPLAYS, schemas.PARTITIONS["songplays"], scratch_dir + "/stage")
+    assert rows(after.toPandas()) == before_rows
+    assert len(_files(sp)) < before_files
