@@ -94,7 +94,7 @@ def users_with_level_change(events: DataFrame) -> DataFrame:
 
 def late_events_report(events: DataFrame) -> DataFrame:
     """Per log file: rows, rows dated before the file's own date, the worst lateness, null times."""
-    file_date = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
+    file_date = F.try_to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
     lag_days = F.datediff(file_date, timeparts.utc_date("ts"))
     per = events.select("src_file", "ts", lag_days.alias("lag")).groupBy("src_file").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -133,7 +133,7 @@ SELECT src_file, count(*) AS rows, count(*) FILTER (WHERE lag > 0) AS late_rows,
        CAST(coalesce(max(lag) FILTER (WHERE lag > 0), 0) AS INTEGER) AS max_late_days,
        count(*) FILTER (WHERE ts IS NULL) AS null_ts_rows
 FROM (SELECT src_file, ts,
-             CAST(regexp_extract(src_file, '(\\d{4}-\\d{2}-\\d{2})[^/]*$', 1) AS DATE)
+             TRY_CAST(regexp_extract(src_file, '(\\d{4}-\\d{2}-\\d{2})[^/]*$', 1) AS DATE)
                - CAST(epoch_ms(ts) AS DATE) AS lag
       FROM log_data)
 GROUP BY src_file

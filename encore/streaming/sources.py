@@ -59,7 +59,7 @@ def event_time(ts: str = "ts"):
 
 def file_date_ms(src_file: str = "src_file"):
     """Epoch milliseconds of the YYYY-MM-DD date in a log file's name."""
-    d = F.to_date(F.regexp_extract(F.col(src_file), r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
+    d = F.try_to_date(F.regexp_extract(F.col(src_file), r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
     return F.datediff(d, F.lit("1970-01-01").cast("date")).cast("long") * F.lit(timeparts.MS_PER_DAY)
 
 

@@ -134,3 +134,16 @@ def test_songplay_ids_are_stable(spark):
     b = facts.songplay_ids(logs.repartition(3), lookup).select("songplay_id").collect()
     assert sorted(r[0] for r in a) == sorted(r[0] for r in b)
     assert all(r[0] for r in a)
+
+
+def test_late_events_report_handles_undated_files(spark):
+    from encore.operators.quality import late_events_report
+
+    logs = _logs(spark).withColumn(
+        "src_file", F.when(F.col("itemInSession") < 3, F.lit("log_data/misc/events.json")).otherwise(F.col("src_file"))
+    )
+    got = {r.src_file: r for r in late_events_report(logs).collect()}
+    undated = got["log_data/misc/events.json"]
+    assert undated.rows == 3 and undated.late_rows == 0 and undated.max_late_days == 0
+    dated = got["log_data/2024/09/2024-09-01-events.json"]
+    assert dated.rows == 10 and dated.null_ts_rows == 1 and dated.late_rows == 6
