@@ -6,7 +6,7 @@
 * :func:`full_refresh` — both halves in order, each table fully replaced.
 * :func:`songplays_month_overwrite` — rebuild only the months new events touch.
 * :func:`incremental_log_load` — append new log files to songplays, each file once.
-* :func:`compact_table` — rewrite the small files appends leave into fewer files.
+* :func:`compact_songplays` — rewrite the small files loads leave into fewer files.
 
 Each job returns one small DataFrame describing what it stored.  Row counts
 are observed on the write jobs themselves, so reporting them costs no extra
@@ -16,6 +16,7 @@ scan of the stored tables.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -151,37 +152,66 @@ def incremental_log_load(
 
     ``new_events`` carry ``src_file``.  Files listed in the manifest are
     skipped, so a rerun with no new files changes nothing and no file is
-    loaded twice.  The fact rows are appended first and the manifest second;
-    both are ordinary Parquet appends into year/month partitions.
+    loaded twice.  Each run is one load with a fresh id: its fact rows are
+    appended to the year/month partitions carrying that id, and then the load
+    is committed by appending (file, load id) rows to the manifest in a
+    single file.  Readers (:func:`read_loaded_songplays`) keep only rows of
+    committed loads, so a run that stops between the two writes leaves rows
+    nobody sees, and the next run loads those files again under a new id.
     """
     loaded = storage.read_table(spark, manifest_path, schemas.LOADED_FILES)
     fresh = new_events.join(loaded, new_events["src_file"] == loaded["path"], "left_anti")
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files = fresh.select(F.col("src_file").alias("path")).distinct()
-        lookup = dimensions.song_lookup_from_catalog(catalog)
-        storage.append_table(facts.fact_songplays(fresh, lookup), songplays_path, schemas.PARTITIONS["songplays"])
-        storage.append_table(files, manifest_path)
+        load_id = uuid.uuid4().hex
+        append_load(fresh, catalog, songplays_path, load_id)
+        commit_load(fresh, manifest_path, load_id)
     finally:
         fresh.unpersist()
-    return storage.read_table(spark, songplays_path, schemas.SONGPLAYS)
+    return read_loaded_songplays(spark, songplays_path, manifest_path)
+
+
+def append_load(events: DataFrame, catalog: DataFrame, songplays_path: str, load_id: str) -> None:
+    """Append the songplays of ``events`` tagged with ``load_id`` (not yet visible)."""
+    lookup = dimensions.song_lookup_from_catalog(catalog)
+    rows = facts.fact_songplays(events, lookup).withColumn("load_id", F.lit(load_id))
+    storage.append_table(rows, songplays_path, schemas.PARTITIONS["songplays"])
+
+
+def commit_load(events: DataFrame, manifest_path: str, load_id: str) -> None:
+    """Make a load visible: record its files with its id, written as one file."""
+    files = events.select(F.col("src_file").alias("path")).distinct().withColumn("load_id", F.lit(load_id))
+    files.coalesce(1).write.mode("append").parquet(manifest_path)
+
+
+def read_loaded_songplays(spark: SparkSession, songplays_path: str, manifest_path: str) -> DataFrame:
+    """Songplays rows of committed loads only, with the fact columns.
+
+    The committed load ids are one per load run, so the semi-join against
+    them is broadcast-sized.
+    """
+    rows = storage.read_table(spark, songplays_path, schemas.LOADED_SONGPLAYS)
+    committed = storage.read_table(spark, manifest_path, schemas.LOADED_FILES).select("load_id").distinct()
+    return rows.join(committed, "load_id", "left_semi").select(*schemas.SONGPLAYS.fieldNames())
 
 
-def compact_table(spark: SparkSession, path: str, schema, partition_by: tuple[str, ...],
-                  staging: str) -> DataFrame:
-    """Rewrite the partitions of a stored table into fewer, larger files.
+def compact_songplays(spark: SparkSession, songplays_path: str, manifest_path: str, staging: str) -> DataFrame:
+    """Rewrite each songplays partition's small files into fewer, larger files.
 
-    Incremental appends leave one more small file per partition and load.
-    The table is read, clustered on its partition columns (adaptive
-    execution sizes the output files), written to ``staging`` and copied
-    back with dynamic partition overwrite, which replaces each partition's
-    files as a whole; a table is never read and overwritten by one job.
-    Rows are unchanged.
+    Incremental loads leave one more small file per partition and load.  The
+    committed rows (load ids kept) are clustered on the partition columns
+    (adaptive execution sizes the output files), written to ``staging`` and
+    copied back with dynamic partition overwrite, which replaces each
+    partition's files as a whole; rows of loads that never committed are
+    dropped on the way.  The table is never read and overwritten by one job.
     """
-    current = storage.read_table(spark, path, schema)
-    storage.write_table(current, staging, partition_by)
-    storage.write_table(storage.read_table(spark, staging, schema), path, partition_by, overwrite="dynamic")
-    return storage.read_table(spark, path, schema)
+    rows = storage.read_table(spark, songplays_path, schemas.LOADED_SONGPLAYS)
+    committed = storage.read_table(spark, manifest_path, schemas.LOADED_FILES).select("load_id").distinct()
+    storage.write_table(rows.join(committed, "load_id", "left_semi").select(*schemas.LOADED_SONGPLAYS.fieldNames()),
+                        staging, schemas.PARTITIONS["songplays"])
+    storage.write_table(storage.read_table(spark, staging, schemas.LOADED_SONGPLAYS), songplays_path,
+                        schemas.PARTITIONS["songplays"], overwrite="dynamic")
+    return read_loaded_songplays(spark, songplays_path, manifest_path)
 
 
 def start_songplays(spark: SparkSession, events: DataFrame, catalog: DataFrame, songplays_path: str) -> None:
@@ -190,9 +220,13 @@ def start_songplays(spark: SparkSession, events: DataFrame, catalog: DataFrame,
     storage.write_table(facts.fact_songplays(events, lookup), songplays_path, schemas.PARTITIONS["songplays"])
 
 
-def start_manifest(spark: SparkSession, events: DataFrame, manifest_path: str) -> None:
-    """Record the files of ``events`` as already loaded."""
-    storage.write_table(events.select(F.col("src_file").alias("path")).distinct(), manifest_path)
+def start_loads(spark: SparkSession, events: DataFrame, catalog: DataFrame,
+                songplays_path: str, manifest_path: str) -> None:
+    """Start an incrementally loaded songplays table with ``events`` as its first, committed load."""
+    storage.write_table(events.select(F.col("src_file").alias("path")).limit(0).withColumn("load_id", F.lit("")),
+                        manifest_path)
+    append_load(events, catalog, songplays_path, "initial")
+    commit_load(events, manifest_path, "initial")
 
 
 # Queries over staged inputs: each stores under a fresh folder of the shared
@@ -228,20 +262,17 @@ def songplays_compaction_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "songplays_compaction")
     songplays_path, manifest_path = f"{base}/songplays", f"{base}/loaded_files"
     catalog, events = read_song_data(spark, root), read_log_data(spark, root)
-    start_songplays(spark, events, catalog, songplays_path)
-    start_manifest(spark, events, manifest_path)
+    start_loads(spark, events, catalog, songplays_path, manifest_path)
     new_events = parse_log_lines(read_landing_files(spark, root)).keep_quarantine(f"{base}/quarantine")
     incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path)
-    return compact_table(spark, songplays_path, schemas.SONGPLAYS, schemas.PARTITIONS["songplays"],
-                         f"{base}/staging")
+    return compact_songplays(spark, songplays_path, manifest_path, f"{base}/staging")
 
 
 def incremental_log_load_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "incremental_log_load")
     songplays_path, manifest_path = f"{base}/songplays", f"{base}/loaded_files"
     catalog, events = read_song_data(spark, root), read_log_data(spark, root)
-    start_songplays(spark, events, catalog, songplays_path)
-    start_manifest(spark, events, manifest_path)
+    start_loads(spark, events, catalog, songplays_path, manifest_path)
     new_events = parse_log_lines(read_landing_files(spark, root)).keep_quarantine(f"{base}/quarantine")
     return incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path)
 

@@ -157,8 +157,12 @@ SONG_VERSIONS = _schema(
     ("src_file", StringType()),
 )
 
-# Manifest of the source files an incremental job has loaded.
-LOADED_FILES = _schema(("path", StringType()))
+# Manifest of the source files an incremental job has loaded, and the load
+# that committed each.
+LOADED_FILES = _schema(("path", StringType()), ("load_id", StringType()))
+
+# Songplays kept by incremental loads: the fact columns and the load each row came with.
+LOADED_SONGPLAYS = StructType(SONGPLAYS.fields + [StructField("load_id", StringType(), True)])
 
 # Partition layout of each stored table.
 PARTITIONS = {

@@ -11,7 +11,7 @@ from encore.plans import ingest, loads, merge
 from encore.sources import storage
 from encore.sources.json_lines import parse_log_lines
 from encore.sources.tables import read_landing_files, read_log_data, read_song_data
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, duck, rows
 from tests.conftest import data_dir
 
 CASES = {
@@ -80,14 +80,27 @@ def test_incremental_load_twice_changes_nothing(spark, scratch_dir):
     root = data_dir("sf0.001")
     catalog, events = read_song_data(spark, root), read_log_data(spark, root)
     sp, mf = scratch_dir + "/songplays", scratch_dir + "/manifest"
-    loads.start_songplays(spark, events, catalog, sp)
-    loads.start_manifest(spark, events, mf)
+    loads.start_loads(spark, events, catalog, sp, mf)
     new = parse_log_lines(read_landing_files(spark, root)).records
     once = rows(loads.incremental_log_load(spark, new, catalog, sp, mf).toPandas())
     twice = rows(loads.incremental_log_load(spark, new, catalog, sp, mf).toPandas())
     assert once == twice
 
 
+def test_incremental_load_stopped_before_commit_loads_once(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    catalog, events = read_song_data(spark, root), read_log_data(spark, root)
+    sp, mf = scratch_dir + "/songplays", scratch_dir + "/manifest"
+    loads.start_loads(spark, events, catalog, sp, mf)
+    new = parse_log_lines(read_landing_files(spark, root)).records
+    # A run that wrote its rows but stopped before recording its files.
+    loads.append_load(new, catalog, sp, "stopped-run")
+    assert rows(loads.read_loaded_songplays(spark, sp, mf).toPandas()) == rows(
+        duck(loads.FACT_SONGPLAYS_SQL, root))
+    final = loads.incremental_log_load(spark, new, catalog, sp, mf)
+    assert_same(final, loads.INCREMENTAL_LOG_LOAD_SQL, root)
+
+
 def test_merge_rerun_changes_nothing(spark, scratch_dir):
     root = data_dir("odd")
     events = read_log_data(spark, root).where("sessionId IS NOT NULL AND itemInSession IS NOT NULL")
@@ -163,11 +176,10 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
     root = data_dir("sf0.001")
     catalog, events = read_song_data(spark, root), read_log_data(spark, root)
     sp, mf = scratch_dir + "/songplays", scratch_dir + "/manifest"
-    loads.start_songplays(spark, events, catalog, sp)
-    loads.start_manifest(spark, events, mf)
+    loads.start_loads(spark, events, catalog, sp, mf)
     new = parse_log_lines(read_landing_files(spark, root)).records
     before_rows = rows(loads.incremental_log_load(spark, new, catalog, sp, mf).toPandas())
     before_files = len(_files(sp))
-    after = loads.compact_table(spark, sp, schemas.SONGPLAYS, schemas.PARTITIONS["songplays"], scratch_dir + "/stage")
+    after = loads.compact_songplays(spark, sp, mf, scratch_dir + "/stage")
     assert rows(after.toPandas()) == before_rows
     assert len(_files(sp)) < before_files
