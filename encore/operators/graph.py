@@ -67,23 +67,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         nodes.join(has_out, "id", "left").select("id", F.lit(1.0 / n).alias("rank"),
                                                  F.coalesce("has_out", F.lit(False)).alias("has_out"))
     )
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    base = (1.0 - damping) / n
     try:
         for _ in range(max_iter):
-            dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).scalar()
             contrib = (
                 links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
             )
-            base = (1.0 - damping) / n
-            new = ranks.join(contrib, "id", "left").select(
+            new = _checkpointed(ranks.join(contrib, "id", "left").select(
                 "id",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.coalesce(dangling, F.lit(0.0)) / n))
-                .alias("rank"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
                 "has_out",
                 F.col("rank").alias("old"),
-            )
-            new = _checkpointed(new)
-            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            ))
+            # One pass gives both the convergence figure and the next dangling mass.
+            change, dangling = new.agg(
+                F.sum(F.abs(F.col("rank") - F.col("old"))),
+                F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+            ).first()
             ranks = new.drop("old")
             if change < tol:
                 break
