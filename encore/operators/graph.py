@@ -6,7 +6,9 @@ sessions are short, so the window partitions are small and skew-free.
 PageRank and connected components iterate joins and aggregates until they
 converge.  Each iteration's result is cut from its lineage with
 ``checkpoint()`` (reliable, under ``spark.checkpoint.dir``), so a lost
-executor recomputes at most one iteration and plans stay small.  The edge
+executor recomputes at most one iteration and plans stay small: a PageRank
+step reads the previous ranks twice, so without the cut the plan would
+double with every iteration (persisting alone does not shorten it).  The edge
 list is hash-partitioned by source once and persisted, so iterations shuffle
 only the per-node messages.  Only the convergence figure (one number per
 iteration) reaches the Spark driver.
