@@ -169,9 +169,11 @@ def user_listening_time(events: DataFrame) -> DataFrame:
         F.coalesce(F.max("length"), F.lit(0.0)).alias("length"),
         F.min("ts").alias("t0"), F.max("ts").alias("t1"),
     )
+    # Lengths are summed as decimals: exact, so the total does not depend on
+    # the order rows reach the aggregate.
     return per_event.groupBy(F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum("length").alias("seconds"),
+        F.sum(F.col("length").cast("decimal(38,10)")).cast("double").alias("seconds"),
         F.min("t0").alias("first_play_ts"),
         F.max("t1").alias("last_play_ts"),
     )
@@ -426,7 +428,7 @@ FROM log_data WHERE ts IS NOT NULL GROUP BY userId, sessionId
 """
 
 USER_LISTENING_TIME_SQL = f"""
-SELECT userId AS user_id, count(*) AS plays, sum(len) AS seconds,
+SELECT userId AS user_id, count(*) AS plays, CAST(sum(CAST(len AS DECIMAL(38, 10))) AS DOUBLE) AS seconds,
        min(t0) AS first_play_ts, max(t1) AS last_play_ts
 FROM (SELECT userId, sessionId, itemInSession, coalesce(max(length), 0.0) AS len,
              min(ts) AS t0, max(ts) AS t1
