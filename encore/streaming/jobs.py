@@ -24,7 +24,14 @@ from encore import schemas
 from encore.operators import dimensions, facts
 from encore.operators.plays import filter_plays, is_known_user, is_play
 from encore.session import checkpoint_root
-from encore.streaming.sources import event_time, file_date_ms, later_batch_cutoff, latest_versions, versioned_sink
+from encore.streaming.sources import (
+    event_time,
+    file_date_ms,
+    later_batch_cutoff,
+    latest_versions,
+    prepare_sink,
+    versioned_sink,
+)
 
 LATENESS = "7 days"
 SESSION_GAP = "30 minutes"
@@ -48,6 +55,7 @@ def enrich_plays(events: DataFrame, lookup: DataFrame, sink: str, checkpoint: st
     its metadata log, so output is exactly-once across restarts.
     """
     checkpoint_root(lookup.sparkSession)
+    prepare_sink(events.sparkSession, sink, schemas.SONGPLAYS, versioned=False)
     fact = facts.fact_songplays(events, lookup.checkpoint(eager=True))
     writer = fact.writeStream.format("parquet").outputMode("append").partitionBy("year", "month")
     return _start(writer, checkpoint, trigger or {"availableNow": True}, sink)
@@ -73,6 +81,7 @@ def plays_per_artist_hour(events: DataFrame, sink: str, checkpoint: str,
         .groupBy(F.window("event_time", "1 hour"), "artist").agg(F.count(F.lit(1)).alias("plays"))
         .select(F.unix_millis(F.col("window.start")).alias("window_start"), "artist", "plays")
     )
+    prepare_sink(events.sparkSession, sink, "window_start bigint, artist string, plays bigint", versioned=True)
     writer = counts.writeStream.outputMode("update").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
@@ -100,6 +109,7 @@ def listeners_sliding_window(events: DataFrame, sink: str, checkpoint: str,
         .groupBy(F.window("event_time", "1 hour", "15 minutes"), "userId").agg(F.count(F.lit(1)).alias("plays"))
         .select(F.unix_millis(F.col("window.start")).alias("window_start"), "userId", "plays")
     )
+    prepare_sink(events.sparkSession, sink, "window_start bigint, userId string, plays bigint", versioned=True)
     writer = counts.writeStream.outputMode("update").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
@@ -179,6 +189,7 @@ def sessions_by_gap(events: DataFrame, sink: str, checkpoint: str,
     sessions = e.groupBy("userId").applyInPandasWithState(
         gap_sessions, _SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    prepare_sink(events.sparkSession, sink, _SESSION_SCHEMA, versioned=True)
     writer = sessions.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
@@ -210,6 +221,7 @@ def dedup_events(events: DataFrame, sink: str, checkpoint: str, trigger: dict |
         .dropDuplicatesWithinWatermark(["sessionId", "itemInSession"])
         .drop("event_time")
     )
+    prepare_sink(events.sparkSession, sink, schemas.LOG_DATA, versioned=False)
     writer = unique.writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, trigger or {"availableNow": True}, sink)
 
@@ -283,6 +295,7 @@ def level_changes(events: DataFrame, sink: str, checkpoint: str, trigger: dict |
     starts = e.groupBy("userId", "bucket").applyInPandasWithState(
         bucket_run_starts, _RUN_START_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    prepare_sink(events.sparkSession, sink, _RUN_START_SCHEMA, versioned=True)
     writer = starts.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 

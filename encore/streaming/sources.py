@@ -63,6 +63,16 @@ def file_date_ms(src_file: str = "src_file"):
     return F.datediff(d, F.lit("1970-01-01").cast("date")).cast("long") * F.lit(timeparts.MS_PER_DAY)
 
 
+def prepare_sink(spark: SparkSession, path: str, schema: str, versioned: bool) -> None:
+    """Create an empty sink folder so readers find it even before the first batch.
+
+    A versioned sink gets an empty ``batch_id=-1`` folder; a file sink an
+    empty table, which its metadata log makes invisible once batches commit.
+    """
+    target = f"{path.rstrip('/')}/batch_id=-1" if versioned else path
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(target)
+
+
 def versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that stores each micro-batch under ``batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:

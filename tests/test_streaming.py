@@ -79,3 +79,20 @@ def test_rerun_after_completion_adds_nothing(spark, landed, scratch_dir):
         run_available(jobs.enrich_plays(read_log_stream(spark, folder, max_files_per_trigger=2), lookup,
                                         scratch_dir + "/sink", scratch_dir + "/checkpoint"))
     assert_same(jobs.read_songplays(spark, scratch_dir + "/sink"), FACT_SONGPLAYS_SQL, root)
+
+
+def test_streams_over_no_files_return_no_rows(spark, scratch_dir):
+    import os
+
+    from encore import schemas
+
+    empty = scratch_dir + "/empty_landing"
+    os.makedirs(empty)
+    for name, (job, reader, _) in sorted(CASES.items()):
+        run_available(job(read_log_stream(spark, empty), f"{scratch_dir}/{name}/sink", f"{scratch_dir}/{name}/ck"))
+        assert reader(spark, f"{scratch_dir}/{name}/sink").count() == 0
+    run_available(jobs.dedup_events(read_log_stream(spark, empty), scratch_dir + "/d/sink", scratch_dir + "/d/ck"))
+    assert jobs.read_dedup_events(spark, scratch_dir + "/d/sink").count() == 0
+    lookup = spark.createDataFrame([], schemas.SONG_LOOKUP)
+    run_available(jobs.enrich_plays(read_log_stream(spark, empty), lookup, scratch_dir + "/e/sink", scratch_dir + "/e/ck"))
+    assert jobs.read_songplays(spark, scratch_dir + "/e/sink").count() == 0
