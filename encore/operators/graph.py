@@ -59,6 +59,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """
     nodes = _checkpointed(nodes.select("id").distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.select("id", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
