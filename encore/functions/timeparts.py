@@ -62,11 +62,6 @@ def utc_date(ts: Column | str) -> Column:
     return day_to_date(epoch_day(ts))
 
 
-def hour_start(ts: Column | str) -> Column:
-    """Epoch milliseconds of the start of the UTC hour holding ``ts``."""
-    return F.floor(_col(ts) / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)
-
-
 def calendar_fields(ts: Column | str) -> dict[str, Column]:
     """The six calendar fields of the time dimension, all ints, in UTC.
 
