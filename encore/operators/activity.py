@@ -333,8 +333,13 @@ def trending_songs(fact: DataFrame, k: int = 10) -> DataFrame:
 
 
 def songs_never_played(songs: DataFrame, fact: DataFrame) -> DataFrame:
-    """Distinct song ids of the songs dimension absent from the fact, with their smallest title."""
-    played = fact.select("song_id")
+    """Distinct song ids of the songs dimension absent from the fact, with their smallest title.
+
+    The fact is reduced to its distinct song ids first (map-side partial
+    aggregation), so the anti-join shuffles one row per song and task
+    rather than one per play.
+    """
+    played = fact.select("song_id").distinct()
     return (
         songs.join(played, "song_id", "left_anti")
         .groupBy("song_id").agg(F.min("title").alias("title"))

@@ -122,7 +122,7 @@ def songplay_ids(events: DataFrame, lookup: DataFrame) -> DataFrame:
 def unmatched_plays(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Timed plays that match no lookup row, as the fact silently drops them."""
     p = timed_plays(events).alias("p")
-    keys = lookup.select(*_LOOKUP_KEYS).alias("s")
+    keys = lookup.select(*_LOOKUP_KEYS).distinct().alias("s")
     return p.join(keys, _match_condition("p", "s"), "left_anti").select(
         "ts",
         F.col("userId").alias("user_id"),
