@@ -120,17 +120,23 @@ def plays_by_state(events: DataFrame) -> DataFrame:
     return codes.groupBy("state").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def _plays_and_listeners(df: DataFrame, keys: list, user: str) -> DataFrame:
+    """Rows and distinct known users per key, in one pass.
+
+    Rows are counted per (key, user) first, a map-side combined aggregate;
+    the second level sums those counts and counts the known users among them.
+    """
+    per_user = df.groupBy(*keys, user).agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy(*keys).agg(
+        F.sum("n").alias("plays"),
+        F.count(F.when(is_known_user(user), 1)).alias("listeners"),
+    )
+
+
 def user_agent_platforms(events: DataFrame) -> DataFrame:
     """Plays and distinct known listeners per client platform read from the user agent."""
     plays = filter_plays(events).select(platform("userAgent").alias("platform"), "userId")
-    counts = plays.groupBy("platform").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = (
-        plays.where(is_known_user()).select("platform", "userId").distinct()
-        .groupBy("platform").agg(F.count(F.lit(1)).alias("listeners"))
-    )
-    return counts.join(listeners, "platform", "left").select(
-        "platform", "plays", F.coalesce("listeners", F.lit(0)).alias("listeners")
-    )
+    return _plays_and_listeners(plays, ["platform"], "userId")
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -181,14 +187,7 @@ def user_listening_time(events: DataFrame) -> DataFrame:
 
 def artist_listeners(fact: DataFrame) -> DataFrame:
     """Per artist in the fact: rows and distinct known listeners."""
-    rows = fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = (
-        fact.where(is_known_user("user_id")).select("artist_id", "user_id").distinct()
-        .groupBy("artist_id").agg(F.count(F.lit(1)).alias("listeners"))
-    )
-    return rows.join(listeners, "artist_id", "left").select(
-        "artist_id", "plays", F.coalesce("listeners", F.lit(0)).alias("listeners")
-    )
+    return _plays_and_listeners(fact, ["artist_id"], "user_id")
 
 
 def artist_daily_plays(fact: DataFrame) -> DataFrame:
@@ -198,15 +197,8 @@ def artist_daily_plays(fact: DataFrame) -> DataFrame:
     over days or weeks of one artist read this instead of the fact.
     """
     per_day = fact.select("artist_id", timeparts.epoch_day("ts").alias("d"), "user_id")
-    rows = per_day.groupBy("artist_id", "d").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = (
-        per_day.where(is_known_user("user_id")).select("artist_id", "d", "user_id").distinct()
-        .groupBy("artist_id", "d").agg(F.count(F.lit(1)).alias("listeners"))
-    )
-    return rows.join(listeners, ["artist_id", "d"], "left").select(
-        "artist_id", timeparts.day_to_date("d").alias("day"), "plays",
-        F.coalesce("listeners", F.lit(0)).alias("listeners"),
-    )
+    counts = _plays_and_listeners(per_day, ["artist_id", "d"], "user_id")
+    return counts.select("artist_id", timeparts.day_to_date("d").alias("day"), "plays", "listeners")
 
 
 def new_vs_returning_users(events: DataFrame) -> DataFrame:
