@@ -6,7 +6,9 @@ Two layouts of the same data are supported:
   (``song_data.parquet``, ``log_data.parquet``, ``landing_files.parquet``),
   each record carrying the file it came from in ``src_file`` (or ``path``);
 * **raw JSON Lines** files under ``<root>/song-data/...`` and
-  ``<root>/log_data/YYYY/MM/``, read with a declared schema.
+  ``<root>/log_data/YYYY/MM/``, read as lines and parsed with a declared
+  schema, so an unreadable line is quarantined rather than becoming a row
+  of nulls.
 
 Both readers declare the schema, so there is no inference pass and a stray
 string in a numeric field nulls only that field.  Parquet scans get column
@@ -19,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
+from encore.sources.json_lines import ParsedLines, parse_lines
 
 # Globs of the raw JSON layout: the catalog slice the job reads by default,
 # and every daily log file under a year/month directory.
 DEFAULT_SONG_GLOB = "song-data/A/A/*"
 DEFAULT_LOG_GLOB = "log_data/*/*/"
+# Every path: the glob has already chosen the files.
+ANY_PATH = r".*"
 
 
 def _join(root: str, name: str) -> str:
@@ -45,20 +50,38 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING_FILES).parquet(_join(root, "landing_files.parquet"))
 
 
-def read_song_json(spark: SparkSession, root: str, glob: str = DEFAULT_SONG_GLOB) -> DataFrame:
-    """Raw catalog JSON Lines under ``root`` + ``glob``, with ``src_file`` appended.
+def json_file_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Lines of the JSON Lines files under ``root`` + ``glob`` as (path, line_no, line) rows.
 
     A glob reads the files it matches and the files directly inside the
-    directories it matches, never deeper.
+    directories it matches, never deeper.  Line numbers are not tracked for
+    raw files (``line_no`` is null); the path names the file.
     """
-    df = spark.read.schema(schemas.SONG_FIELDS).json(_join(root, glob))
-    return df.withColumn("src_file", F.col("_metadata.file_path"))
+    return spark.read.text(_join(root, glob)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def parse_song_json(spark: SparkSession, root: str, glob: str = DEFAULT_SONG_GLOB) -> ParsedLines:
+    """Catalog records and quarantined lines of the raw catalog files."""
+    return parse_lines(json_file_lines(spark, root, glob), schemas.SONG_FIELDS, ANY_PATH)
+
+
+def parse_log_json(spark: SparkSession, root: str, glob: str = DEFAULT_LOG_GLOB) -> ParsedLines:
+    """Activity events and quarantined lines of the raw log files."""
+    return parse_lines(json_file_lines(spark, root, glob), schemas.LOG_FIELDS, ANY_PATH)
+
+
+def read_song_json(spark: SparkSession, root: str, glob: str = DEFAULT_SONG_GLOB) -> DataFrame:
+    """Raw catalog records with ``src_file``; unreadable lines are left out, not turned into null rows."""
+    return parse_song_json(spark, root, glob).records.drop("line_no")
 
 
 def read_log_json(spark: SparkSession, root: str, glob: str = DEFAULT_LOG_GLOB) -> DataFrame:
-    """Raw activity-log JSON Lines under ``root`` + ``glob``, with ``src_file`` appended."""
-    df = spark.read.schema(schemas.LOG_FIELDS).json(_join(root, glob))
-    return df.withColumn("src_file", F.col("_metadata.file_path"))
+    """Raw activity events with ``src_file``; unreadable lines are left out, not turned into null rows."""
+    return parse_log_json(spark, root, glob).records.drop("line_no")
 
 
 def read_inputs(spark: SparkSession, root: str, layout: str = "staged") -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from encore.functions import timeparts
 from encore.operators import explore
 from encore.sources.inference import infer_json_schema
-from encore.sources.tables import read_log_json, read_song_json
+from encore.sources.tables import parse_song_json, read_log_json, read_song_json
 
 
 def _write(path, lines):
@@ -35,11 +35,12 @@ def test_song_glob_reads_one_level_and_nulls_only_bad_fields(spark, scratch_dir)
     _write(f"{scratch_dir}/song-data/A/A/B/deeper/TRB.json", [json.dumps({**good, "song_id": "S9"})])
     _write(f"{scratch_dir}/song-data/A/B/C/TRC.json", [json.dumps({**good, "song_id": "S8"})])
     df = read_song_json(spark, scratch_dir).toPandas()
-    assert sorted(df["song_id"].dropna()) == ["S1", "S2"]
+    assert sorted(df["song_id"]) == ["S1", "S2"]
     row = df[df["song_id"] == "S2"].iloc[0]
     assert pd.isna(row["duration"]) and row["artist_id"] == "007" and row["year"] == 0
-    assert (df["song_id"].isna()).sum() == 1
     assert df["src_file"].str.endswith("TRA.json").all()
+    bad = parse_song_json(spark, scratch_dir).quarantine.collect()
+    assert [r.line for r in bad] == ['{"song_id": "S3", "title": "cut']
 
 
 def test_log_glob_reads_daily_files(spark, scratch_dir):
