@@ -32,7 +32,14 @@ from encore.operators.plays import filter_plays
 from encore.sources import storage
 from encore.session import work_dir
 from encore.sources.json_lines import parse_log_lines
-from encore.sources.tables import read_inputs, read_landing_files, read_log_data, read_song_data
+from encore.sources.tables import (
+    parse_log_json,
+    parse_song_json,
+    read_inputs,
+    read_landing_files,
+    read_log_data,
+    read_song_data,
+)
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +91,17 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, layout:
     """Run the whole job: catalog half, then activity half on its stored output.
 
     ``layout`` is ``staged`` (Parquet tables under ``input_root``) or ``json``
-    (raw JSON Lines files).  If the catalog half raises, the activity half
-    never starts.  Every table is replaced in full.
+    (raw JSON Lines files; unreadable lines are stored under
+    ``<output_root>/quarantine/`` and counted in the log).  If the catalog
+    half raises, the activity half never starts.  Every table is replaced in
+    full.
     """
-    catalog, events = read_inputs(spark, input_root, layout)
+    if layout == "json":
+        quarantine = output_root.rstrip("/") + "/quarantine"
+        catalog = parse_song_json(spark, input_root).keep_quarantine(f"{quarantine}/song-data")
+        events = parse_log_json(spark, input_root).keep_quarantine(f"{quarantine}/log_data")
+    else:
+        catalog, events = read_inputs(spark, input_root, layout)
     counts = store_catalog(catalog, output_root)
     counts.update(store_activity(spark, events, output_root))
     return table_counts(spark, counts)

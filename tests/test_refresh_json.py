@@ -60,3 +60,5 @@ def test_full_refresh_from_json_files(spark, scratch_dir):
     for table in ("songs", "artists", "users", "time"):
         assert got[table] == want[table], table
     assert got["songplays"] > 0
+    quarantined = spark.read.parquet(os.path.join(scratch_dir, "out", "quarantine", "log_data")).count()
+    assert quarantined == 0
