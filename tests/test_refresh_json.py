@@ -62,3 +62,36 @@ def test_full_refresh_from_json_files(spark, scratch_dir):
     assert got["songplays"] > 0
     quarantined = spark.read.parquet(os.path.join(scratch_dir, "out", "quarantine", "log_data")).count()
     assert quarantined == 0
+
+
+def test_stream_entry_point_loads_landed_files(scratch_dir):
+    import subprocess
+    import sys
+
+    root = data_dir("sf0.001")
+    raw = os.path.join(scratch_dir, "raw")
+    _land("song_data", root, raw)
+    _land("log_data", root, raw)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p))
+    args = [sys.executable, "-m", "encore.streaming.run", "--logs", os.path.join(raw, "log_data/*/*/"),
+            "--catalog", raw, "--sink", os.path.join(scratch_dir, "songplays"),
+            "--checkpoint", os.path.join(scratch_dir, "ck"), "--once"]
+    for _ in range(2):
+        done = subprocess.run(args, env=env, capture_output=True, timeout=900)
+        assert done.returncode == 0, done.stderr.decode()[-2000:]
+    got = duckdb.sql(
+        f"SELECT count(*) FROM read_parquet('{scratch_dir}/songplays/*/*/*.parquet', hive_partitioning=false)"
+    ).fetchall()[0][0]
+    slice_songs = "regexp_full_match(src_file, 'song-data/A/A/[^/]+/[^/]+')"
+    want = duck(f"""
+        WITH s AS (SELECT * FROM song_data WHERE {slice_songs}),
+             songs AS (SELECT song_id, title, artist_id, duration FROM s WHERE song_id IS NOT NULL),
+             artists AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+                         FROM s WHERE artist_id IS NOT NULL),
+             lookup AS (SELECT a.artist_name, s.title, s.duration FROM songs s JOIN artists a USING (artist_id)
+                        WHERE s.artist_id <> '')
+        SELECT count(*) AS n FROM log_data p JOIN lookup l
+          ON p.song = l.title AND p.artist = l.artist_name AND p.length = l.duration
+        WHERE p.page = 'NextSong' AND p.ts IS NOT NULL""", root)["n"][0]
+    assert got == want
