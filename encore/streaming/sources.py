@@ -22,20 +22,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.functions import timeparts
+from encore.sources.json_lines import parse_lines
 
 
 def read_log_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The activity log as a stream of the files under ``path`` (a folder or a glob).
 
-    Parquet files are read with the staged log schema; JSON Lines files with
-    the event schema plus the file name as ``src_file``.
+    Parquet files are read with the staged log schema.  JSON Lines files are
+    read as lines and parsed with the event schema, the file name kept as
+    ``src_file``; lines that are not JSON objects are left out rather than
+    becoming rows of nulls.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "json":
-        return reader.schema(schemas.LOG_FIELDS).json(path).withColumn("src_file", F.col("_metadata.file_path"))
+        lines = reader.text(path).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        return parse_lines(lines, schemas.LOG_FIELDS, r".*").records.drop("line_no")
     return reader.schema(schemas.LOG_DATA).format(fmt).load(path)
 
 
