@@ -12,7 +12,9 @@ A stored table is kept hash-partitioned on its key (``bucket`` =
    overwrite; buckets the updates do not touch keep their files.
 
 Rerunning a merge with the same updates picks the same winners, so the table
-does not change.
+does not change.  Pick ``buckets`` so that one bucket holds a few gigabytes
+of the store: a merge rewrites whole buckets, and a bucket is rewritten by as
+many writers as its size needs.
 """
 
 from __future__ import annotations
