@@ -52,17 +52,21 @@ def log_quality_report(events: DataFrame) -> DataFrame:
 
 
 def duplicate_song_ids(catalog: DataFrame) -> DataFrame:
-    """Song ids on two or more catalog records: records, distinct versions, distinct files."""
+    """Song ids on two or more catalog records: records, distinct versions, distinct files.
+
+    One scan: rows are counted per (song, version, file), then per song the
+    counts are summed and the distinct versions (a struct, so null fields
+    compare equal) and files are counted.
+    """
+    version = ["title", "artist_id", "artist_name", "year", "duration"]
     rows = catalog.where(F.col("song_id").isNotNull())
-    records = rows.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("records"),
+    per_file = rows.groupBy("song_id", *version, "src_file").agg(F.count(F.lit(1)).alias("n"))
+    per_song = per_file.groupBy("song_id").agg(
+        F.sum("n").alias("records"),
+        F.countDistinct(F.struct(*version)).alias("versions"),
         F.countDistinct("src_file").alias("files"),
-    ).where(F.col("records") >= 2)
-    versions = (
-        rows.select("song_id", "title", "artist_id", "artist_name", "year", "duration").distinct()
-        .groupBy("song_id").agg(F.count(F.lit(1)).alias("versions"))
     )
-    return records.join(versions, "song_id").select("song_id", "records", "versions", "files")
+    return per_song.where(F.col("records") >= 2).select("song_id", "records", "versions", "files")
 
 
 def artists_with_variants(catalog: DataFrame) -> DataFrame:
