@@ -183,3 +183,21 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
     after = loads.compact_songplays(spark, sp, mf, scratch_dir + "/stage")
     assert rows(after.toPandas()) == before_rows
     assert len(_files(sp)) < before_files
+
+
+def test_refresh_entry_point_succeeds_on_staged_input(scratch_dir):
+    import os
+    import subprocess
+    import sys
+
+    env = dict(os.environ, PYTHONPATH=os.pathsep.join(
+        p for p in (os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")) if p))
+    out = scratch_dir + "/warehouse"
+    ok = subprocess.run(
+        [sys.executable, "-m", "encore.plans.refresh", "--input", data_dir("sf0.001"), "--output", out,
+         "--layout", "staged"],
+        env=env, capture_output=True, timeout=600,
+    )
+    assert ok.returncode == 0, ok.stderr.decode()[-2000:]
+    for table in schemas.STORED:
+        assert os.path.isdir(f"{out}/{table}_table")
