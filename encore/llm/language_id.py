@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import keep_documents, read_documents
+from encore.llm.tables import read_documents
 from encore.llm.text_arrays import text_bytes
 
 GRAM_BITS = 14
@@ -164,4 +164,5 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_unidentified(documents: DataFrame) -> DataFrame:
     """``documents`` without those that have no identifiable language."""
-    return keep_documents(documents, identify_corpus(documents).where(F.col("lang_pred") != UNKNOWN))
+    labelled = predict(documents, learn(documents), F.struct("*").alias("document"))
+    return labelled.where(F.col("lang_pred") != UNKNOWN).select("document.*")

@@ -11,7 +11,7 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 
 _PRIME = 0x100000001B3
-_BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
+BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +55,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first = np.cumsum(lengths) - lengths
     depth = np.arange(len(chars)) - np.repeat(first, lengths)
     powers = np.concatenate(([1], np.full(int(lengths.max()), _PRIME, np.uint64))).astype(np.uint64).cumprod(dtype=np.uint64)
-    hashes = mix(np.add.reduceat(_BYTE_CODES[data[chars]] * powers[depth], first))
+    hashes = mix(np.add.reduceat(BYTE_CODES[data[chars]] * powers[depth], first))
     return np.searchsorted(offsets, starts, side="right") - 1, starts, ends, hashes
 
 
