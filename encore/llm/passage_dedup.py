@@ -27,7 +27,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     text has no words, and a row without an id neither removes nor loses any.
     """
     rows = keyed(documents)
-    paths = stage(find_runs(rows, EDGES), "graph_paths")
+    paths = find_runs(rows, EDGES)  # read twice below: finding them again takes less than storing them all
     repeated = paths.groupBy("anchor").count().where("count > 1")
     shared = stage(paths.join(repeated, "anchor", "left_semi"), "shared_paths")
     spans = repeated_spans(rows, shared, EDGES, later_only=True)
