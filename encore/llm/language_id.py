@@ -59,8 +59,10 @@ def gram_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def codewords(count: int) -> np.ndarray:
     """One row of -1 and 1 per language: every way to split a few languages in two, else random even splits."""
+    if count < 2:
+        return np.ones((count, 1))
     if count <= EXHAUSTIVE:
-        splits = range(1, max(2, 2 ** (count - 1)))
+        splits = range(1, 2 ** (count - 1))
         return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(count)])
     ranks = np.random.default_rng(count).random((count, RANDOM_BITS)).argsort(axis=0)
     return np.where(ranks < count // 2, 1, -1)

@@ -224,8 +224,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     base = F.array_sort(F.filter("spans", lambda s: s["base"]))
     likely = F.filter("spans", lambda s: s["addable"] & (probability(s) >= LIKELY) & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.withColumn("base", base).select(
         "doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
         _listed(F.array_sort(F.concat("base", likely))).alias("spans"))
