@@ -55,7 +55,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     A node passes its rank along its out-edges in proportion to their
     weights; nodes without out-edges spread theirs evenly; teleport is
     uniform; ranks sum to 1.  Iterates until the summed absolute change is
-    below ``tol`` (``max_iter`` only guards against a non-converging input).
+    below ``tol``, and raises if ``max_iter`` iterations are not enough.
     """
     nodes = _checkpointed(nodes.select("id").distinct())
     n = nodes.count()
@@ -93,6 +93,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             ranks = new.drop("old")
             if change < tol:
                 break
+        else:
+            raise RuntimeError(f"PageRank changed by {change} after {max_iter} iterations; raise max_iter or tol")
     finally:
         links.unpersist()
     return ranks.select("id", "rank")
@@ -111,17 +113,18 @@ def song_graph_pagerank(events: DataFrame) -> DataFrame:
     return ranks.select(F.col("id.song").alias("song"), F.col("id.artist").alias("artist"), "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``id``) with the smallest id of its component.
 
-    Undirected min-label propagation: each round a node takes the smallest
-    label among itself and its neighbours; it stops when no label changes.
+    Each round a node takes the smallest label among itself and its neighbours
+    and then that label's own label, which halves the way to the smallest id,
+    so long chains need few rounds.  It ends when no label changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = both.where(F.col("src") != F.col("dst")).distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     labels = _checkpointed(nodes.select("id").distinct().select("id", F.col("id").alias("label")))
     try:
-        for _ in range(max_iter):
+        while True:
             offers = (
                 links.join(labels.select(F.col("id").alias("src"), "label"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
@@ -131,6 +134,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
                 F.col("label").alias("old"),
             )
             new = _checkpointed(new)
+            jumps = new.select(F.col("id").alias("label"), F.col("label").alias("further"))
+            new = _checkpointed(new.join(jumps, "label", "left").select(
+                "id", F.least("label", F.coalesce("further", F.col("label"))).alias("label"), "old"))
             changed = new.where(F.col("label") != F.col("old")).limit(1).count()
             labels = new.drop("old")
             if changed == 0:

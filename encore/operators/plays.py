@@ -43,14 +43,16 @@ EVENT_COLUMNS = [
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per distinct event (all 18 fields, nulls equal).
 
-    Keeps the smallest ``src_file`` holding it and counts the copies.  A hash
-    aggregate with map-side partial aggregation, so repeats collapse before
-    the shuffle.
+    Keeps the smallest ``src_file`` holding it and counts the copies.  Repeats
+    collapse before the shuffle.  The minimum of a text makes this a sorting
+    aggregate, so the grouping starts with the numbers that tell most events
+    apart and few comparisons reach the texts.
     """
-    return events.groupBy(*EVENT_COLUMNS).agg(
+    telling = ["ts", "sessionId", "itemInSession"]
+    return events.groupBy(*telling, *(c for c in EVENT_COLUMNS if c not in telling)).agg(
         F.min("src_file").alias("src_file"),
         F.count(F.lit(1)).alias("copies"),
-    )
+    ).select(*EVENT_COLUMNS, "src_file", "copies")
 
 
 

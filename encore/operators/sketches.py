@@ -5,24 +5,20 @@
   With ``lg_k = 12`` the relative standard error is about 1.6%, and small
   groups are counted exactly because the sketch starts in list/set mode.
 * Quantiles use ``percentile_approx`` with a rank-error bound of 1/accuracy.
-* Heavy hitters use per-partition Misra-Gries summaries with ``k`` counters:
-  each partition emits at most ``k`` (key, count) pairs whose counts are low
-  by at most n_partition / (k + 1), and the summaries merge by addition.
-  Memory per task is bounded by ``k`` whatever the number of distinct keys.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), whose
+  memory is bounded by the number of tracked items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
 from encore.operators.activity import session_summary
 from encore.operators.plays import is_known_user
-from encore.session import checkpoint_root
 
 HLL_LG_K = 12
 
@@ -60,47 +56,25 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10_000) -
     ).select(F.col("z.p").alias("p"), F.col("z.duration_ms").cast("bigint").alias("duration_ms"))
 
 
-def _misra_gries(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n = 0
-        for batch in batches:
-            values = batch[column]
-            n += len(values)
-            for key, c in values.value_counts(dropna=False).items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        keys = [None if (isinstance(key, float) and pd.isna(key)) else key for key in counters]
-        yield pd.DataFrame({
-            "key": pd.Series(keys + [None], dtype="object"),
-            "count": pd.Series(list(counters.values()) + [n], dtype="int64"),
-            "is_total": pd.Series([False] * len(counters) + [True], dtype="bool"),
-        })
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float, k: int = 2000) -> DataFrame:
+#: The most items that Spark's frequent-items sketch can track.
+MAX_TRACKED = 1_000_000
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Keys of ``column`` on at least ``share`` of the rows, with estimated counts.
 
-    Each estimate is at most N / (k + 1) below the true count, so keeping the
-    keys whose estimate reaches ``share * N - N / (k + 1)`` returns every key
-    at or above ``share`` and, with the default ``k``, none below
-    ``share - 0.0005``.  One row per partition carries its row count.  The
-    summaries (at most ``k`` + 1 rows per partition) are checkpointed, so the
-    input is scanned once.
+    The sketch tracks 100 / ``share`` items, so estimates are off by well under
+    a twentieth of ``share``; keys whose estimate is that close below it are
+    returned too, and none at or above it is missed.  A share too small for the
+    sketch is an error.
     """
-    checkpoint_root(df.sparkSession)
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), "key string, count long, is_total boolean"
-    ).checkpoint(eager=True)
-    n_total = summaries.where("is_total").agg(F.sum("count")).scalar()
-    totals = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("count"))
-    slack = n_total / F.lit(float(k + 1))
-    return totals.where(F.col("count") >= F.lit(share) * n_total - slack).select(
-        F.col("key").alias(column), F.col("count").alias("estimate")
-    )
+    tracked = math.ceil(100 / share)
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"share must be at least {100 / MAX_TRACKED}")
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {math.ceil(2 / share)}, {tracked})").alias("top"),
+                 F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= 0.95 * share * F.col("n"))
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("estimate")))
 
 
 def approx_top_songs(fact: DataFrame, share: float = 0.01) -> DataFrame:

@@ -31,8 +31,10 @@ from encore.plans.ingest import INGEST_LOG_FILES_SQL
 from encore.operators.plays import filter_plays
 from encore.sources import storage
 from encore.session import work_dir
-from encore.sources.json_lines import parse_log_lines
+from encore.sources.json_lines import LOG_FILES, parse_log_lines
 from encore.sources.tables import (
+    DEFAULT_LOG_GLOB,
+    DEFAULT_SONG_GLOB,
     parse_log_json,
     parse_song_json,
     read_inputs,
@@ -87,22 +89,24 @@ def activity_load(spark: SparkSession, events: DataFrame, output_root: str) -> D
     return table_counts(spark, store_activity(spark, events, output_root))
 
 
-def full_refresh(spark: SparkSession, input_root: str, output_root: str, layout: str = "staged") -> DataFrame:
+def full_refresh(spark: SparkSession, input_root: str, output_root: str, layout: str = "staged",
+                 song_glob: str = DEFAULT_SONG_GLOB, log_glob: str = DEFAULT_LOG_GLOB) -> DataFrame:
     """Run the whole job: catalog half, then activity half on its stored output.
 
     ``layout`` is ``staged`` (Parquet tables under ``input_root``) or ``json``
-    (raw JSON Lines files; unreadable lines are stored under
-    ``<output_root>/quarantine/`` and counted in the log).  If the catalog
-    half raises, the activity half never starts.  Every table is replaced in
-    full.
+    (raw JSON Lines files chosen by the globs, by default all; unreadable lines
+    are stored under ``<output_root>/quarantine/`` and counted in the log).  If
+    the catalog half raises, the activity half never starts and leaves its
+    tables and quarantine as they were.  Every table is replaced in full.
     """
     if layout == "json":
         quarantine = output_root.rstrip("/") + "/quarantine"
-        catalog = parse_song_json(spark, input_root).keep_quarantine(f"{quarantine}/song-data")
-        events = parse_log_json(spark, input_root).keep_quarantine(f"{quarantine}/log_data")
+        catalog = parse_song_json(spark, input_root, song_glob).keep_quarantine(f"{quarantine}/song-data")
+        counts = store_catalog(catalog, output_root)
+        events = parse_log_json(spark, input_root, log_glob).keep_quarantine(f"{quarantine}/log_data")
     else:
         catalog, events = read_inputs(spark, input_root, layout)
-    counts = store_catalog(catalog, output_root)
+        counts = store_catalog(catalog, output_root)
     counts.update(store_activity(spark, events, output_root))
     return table_counts(spark, counts)
 
@@ -157,10 +161,13 @@ def incremental_log_load(
     catalog: DataFrame,
     songplays_path: str,
     manifest_path: str,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Append songplays of log files not loaded before; record the files loaded.
 
-    ``new_events`` carry ``src_file``.  Files listed in the manifest are
+    ``new_events`` carry ``src_file``.  ``landed`` (column ``path``) lists all
+    files that were read; without it, files that gave no event are not recorded
+    and will be read again.  Files listed in the manifest are
     skipped, so a rerun with no new files changes nothing and no file is
     loaded twice.  Each run is one load with a fresh id: its fact rows are
     appended to the year/month partitions carrying that id, and then the load
@@ -175,7 +182,10 @@ def incremental_log_load(
     try:
         load_id = uuid.uuid4().hex
         append_load(fresh, catalog, songplays_path, load_id)
-        commit_load(fresh, manifest_path, load_id)
+        files = fresh.select(F.col("src_file").alias("path"))
+        if landed is not None:
+            files = files.unionByName(landed.select("path").join(loaded, "path", "left_anti"))
+        commit_load(files, manifest_path, load_id)
     finally:
         fresh.unpersist()
     return read_loaded_songplays(spark, songplays_path, manifest_path)
@@ -188,10 +198,10 @@ def append_load(events: DataFrame, catalog: DataFrame, songplays_path: str, load
     storage.append_table(rows, songplays_path, schemas.PARTITIONS["songplays"])
 
 
-def commit_load(events: DataFrame, manifest_path: str, load_id: str) -> None:
-    """Make a load visible: record its files with its id, written as one file."""
-    files = events.select(F.col("src_file").alias("path")).distinct().withColumn("load_id", F.lit(load_id))
-    files.coalesce(1).write.mode("append").parquet(manifest_path)
+def commit_load(files: DataFrame, manifest_path: str, load_id: str) -> None:
+    """Make a load visible: record its files (column ``path``) with its id, written as one file."""
+    named = files.distinct().withColumn("load_id", F.lit(load_id))
+    named.repartition(1).write.mode("append").parquet(manifest_path)
 
 
 def read_loaded_songplays(spark: SparkSession, songplays_path: str, manifest_path: str) -> DataFrame:
@@ -236,7 +246,7 @@ def start_loads(spark: SparkSession, events: DataFrame, catalog: DataFrame,
     storage.write_table(events.select(F.col("src_file").alias("path")).limit(0).withColumn("load_id", F.lit("")),
                         manifest_path)
     append_load(events, catalog, songplays_path, "initial")
-    commit_load(events, manifest_path, "initial")
+    commit_load(events.select(F.col("src_file").alias("path")), manifest_path, "initial")
 
 
 # Queries over staged inputs: each stores under a fresh folder of the shared
@@ -283,8 +293,10 @@ def incremental_log_load_query(spark: SparkSession, root: str) -> DataFrame:
     songplays_path, manifest_path = f"{base}/songplays", f"{base}/loaded_files"
     catalog, events = read_song_data(spark, root), read_log_data(spark, root)
     start_loads(spark, events, catalog, songplays_path, manifest_path)
-    new_events = parse_log_lines(read_landing_files(spark, root)).keep_quarantine(f"{base}/quarantine")
-    return incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path)
+    landing = read_landing_files(spark, root)
+    new_events = parse_log_lines(landing).keep_quarantine(f"{base}/quarantine")
+    landed = landing.where(F.col("path").rlike(LOG_FILES)).select("path")
+    return incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path, landed)
 
 
 # The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data, log_data and landing_files.

@@ -14,6 +14,7 @@ import sys
 
 from encore.plans.loads import full_refresh
 from encore.session import build_session
+from encore.sources.tables import DEFAULT_LOG_GLOB, DEFAULT_SONG_GLOB
 
 log = logging.getLogger("encore.refresh")
 
@@ -24,11 +25,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="output root for the five Parquet tables")
     parser.add_argument("--layout", choices=["staged", "json"], default="json",
                         help="'json' reads song-data/ and log_data/ JSON Lines; 'staged' reads Parquet tables")
+    parser.add_argument("--song-glob", default=DEFAULT_SONG_GLOB, help="catalog files of the 'json' layout, under the input root")
+    parser.add_argument("--log-glob", default=DEFAULT_LOG_GLOB, help="log files of the 'json' layout, under the input root")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session("encore-full-refresh")
     try:
-        for row in full_refresh(spark, args.input, args.output, args.layout).collect():
+        for row in full_refresh(spark, args.input, args.output, args.layout, args.song_glob, args.log_glob).collect():
             log.info("stored %s: %d rows", row.table_name, row.row_count)
     except Exception:
         log.exception("full refresh failed")

@@ -8,7 +8,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +41,12 @@ def build_session(app_name: str = "encore", master: str | None = None, **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When none is set and Spark runs in local mode (one machine, so a local
-    folder is shared by every task), a fresh folder is made and set; on a
-    cluster an unset folder is an error.
+    When none is set, a folder in the SQL warehouse is used, which every task
+    reaches as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        root = tempfile.mkdtemp(prefix="encore-checkpoints-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -24,7 +24,10 @@ def infer_json_schema(spark: SparkSession, glob: str) -> DataFrame:
 
     Struct fields come out sorted by name; integers mixed with decimals widen
     to double; a field mixing strings with anything becomes string; a field
-    that is always null is string.  If any non-empty line fails to parse the
+    that is always null is string.  Names that differ only in case are fields of
+    their own, which needs a session that tells them apart.  If any non-empty line fails to parse the
     report carries one more field, ``_corrupt_record``.
     """
-    return schema_report(spark, spark.read.json(glob).schema)
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return schema_report(spark, exact.read.json(glob).schema)

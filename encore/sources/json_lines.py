@@ -11,8 +11,9 @@ and splits the result in two:
 * ``quarantine`` — ``(path, line_no, line)`` of every line that is empty,
   truncated or not a JSON object.
 
-Whether a line is an object is decided by ``json_object_keys``, which is null
-for anything but a well-formed object; both halves come from one scan.
+A line is an object if ``json_object_keys`` finds keys in it and it is exactly
+one value: put between brackets it must be an array of length one, which text
+after the object or a second object on the line is not.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def parse_lines(lines: DataFrame, schema: StructType, path_pattern: str) -> Pars
     ``records`` has the schema's fields, then ``src_file`` (the path) and ``line_no``.
     """
     selected = lines.where(F.col("path").rlike(path_pattern))
-    checked = selected.withColumn("_is_object", F.json_object_keys("line").isNotNull())
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
+    checked = selected.withColumn("_is_object", F.json_object_keys("line").isNotNull() & one_value)
     parsed = checked.where("_is_object").select(
         F.from_json("line", schema).alias("r"),
         F.col("path").alias("src_file"),

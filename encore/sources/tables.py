@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from encore import schemas
 from encore.sources.json_lines import ParsedLines, parse_lines
 
-# Globs of the raw JSON layout: the catalog slice the job reads by default,
-# and every daily log file under a year/month directory.
-DEFAULT_SONG_GLOB = "song-data/A/A/*"
+# Globs of the raw JSON layout: every catalog file, and every daily log file
+# under a year/month directory.
+DEFAULT_SONG_GLOB = "song-data/*/*/*"
 DEFAULT_LOG_GLOB = "log_data/*/*/"
 # Every path: the glob has already chosen the files.
 ANY_PATH = r".*"
@@ -84,10 +84,11 @@ def read_log_json(spark: SparkSession, root: str, glob: str = DEFAULT_LOG_GLOB)
     return parse_log_json(spark, root, glob).records.drop("line_no")
 
 
-def read_inputs(spark: SparkSession, root: str, layout: str = "staged") -> tuple[DataFrame, DataFrame]:
-    """Catalog and activity log from ``root`` in either layout: ``staged`` or ``json``."""
+def read_inputs(spark: SparkSession, root: str, layout: str = "staged", song_glob: str = DEFAULT_SONG_GLOB,
+                log_glob: str = DEFAULT_LOG_GLOB) -> tuple[DataFrame, DataFrame]:
+    """Catalog and activity log from ``root`` in either layout: ``staged``, or ``json`` files chosen by the globs."""
     if layout == "staged":
         return read_song_data(spark, root), read_log_data(spark, root)
     if layout == "json":
-        return read_song_json(spark, root), read_log_json(spark, root)
+        return read_song_json(spark, root, song_glob), read_log_json(spark, root, log_glob)
     raise ValueError(f"unknown input layout {layout!r}; use 'staged' or 'json'")

@@ -20,7 +20,7 @@ import logging
 import sys
 
 from encore.session import build_session
-from encore.sources.tables import read_inputs
+from encore.sources.tables import DEFAULT_SONG_GLOB, read_inputs
 from encore.streaming import jobs
 from encore.streaming.sources import read_log_stream
 
@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--logs", required=True, help="folder or glob of landing JSON Lines log files")
     parser.add_argument("--catalog", required=True, help="input root holding the catalog")
     parser.add_argument("--catalog-layout", choices=["json", "staged"], default="json")
+    parser.add_argument("--song-glob", default=DEFAULT_SONG_GLOB, help="catalog files of the 'json' layout, under --catalog")
     parser.add_argument("--sink", required=True, help="songplays table folder")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder of this query")
     parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO)
     spark = build_session("encore-songplays-stream")
     try:
-        catalog, _ = read_inputs(spark, args.catalog, args.catalog_layout)
+        catalog, _ = read_inputs(spark, args.catalog, args.catalog_layout, args.song_glob)
         events = read_log_stream(spark, args.logs, fmt="json", max_files_per_trigger=args.max_files)
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
         query = jobs.enrich_plays(events, jobs.lookup_from_catalog(catalog), args.sink, args.checkpoint, trigger)

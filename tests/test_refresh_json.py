@@ -47,12 +47,12 @@ def test_full_refresh_from_json_files(spark, scratch_dir):
     _land("song_data", root, raw)
     _land("log_data", root, raw)
     got = dict(loads.full_refresh(spark, raw, os.path.join(scratch_dir, "out"), layout="json").collect())
-    slice_songs = "regexp_full_match(src_file, 'song-data/A/A/[^/]+/[^/]+')"
+    catalog_files = "regexp_full_match(src_file, 'song-data/[^/]+/[^/]+/[^/]+/[^/]+')"
     want = duck(f"""
         SELECT
-          (SELECT count(*) FROM song_data WHERE {slice_songs} AND song_id IS NOT NULL) AS songs,
+          (SELECT count(*) FROM song_data WHERE {catalog_files} AND song_id IS NOT NULL) AS songs,
           (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,
-                                 artist_longitude FROM song_data WHERE {slice_songs} AND artist_id IS NOT NULL)) AS artists,
+                                 artist_longitude FROM song_data WHERE {catalog_files} AND artist_id IS NOT NULL)) AS artists,
           (SELECT count(*) FROM (SELECT DISTINCT userId, firstName, lastName, gender, level FROM log_data
                                  WHERE page = 'NextSong' AND userId IS NOT NULL)) AS users,
           (SELECT count(DISTINCT ts) FROM log_data WHERE page = 'NextSong') AS time
@@ -83,9 +83,9 @@ def test_stream_entry_point_loads_landed_files(scratch_dir):
     got = duckdb.sql(
         f"SELECT count(*) FROM read_parquet('{scratch_dir}/songplays/*/*/*.parquet', hive_partitioning=false)"
     ).fetchall()[0][0]
-    slice_songs = "regexp_full_match(src_file, 'song-data/A/A/[^/]+/[^/]+')"
+    catalog_files = "regexp_full_match(src_file, 'song-data/[^/]+/[^/]+/[^/]+/[^/]+')"
     want = duck(f"""
-        WITH s AS (SELECT * FROM song_data WHERE {slice_songs}),
+        WITH s AS (SELECT * FROM song_data WHERE {catalog_files}),
              songs AS (SELECT song_id, title, artist_id, duration FROM s WHERE song_id IS NOT NULL),
              artists AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
                          FROM s WHERE artist_id IS NOT NULL),

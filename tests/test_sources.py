@@ -23,43 +23,43 @@ def _write(path, lines):
         f.write("\n".join(lines) + "\n")
 
 
-def test_song_glob_reads_one_level_and_nulls_only_bad_fields(spark, scratch_dir):
-    good = {"num_songs": 1, "artist_id": "007", "artist_latitude": None, "artist_longitude": None,
-            "artist_location": "", "artist_name": "Line", "song_id": "S1", "title": "Té",
-            "duration": 152.92036, "year": 0}
-    _write(f"{scratch_dir}/song-data/A/A/B/TRA.json", [
-        json.dumps(good),
-        json.dumps({**good, "song_id": "S2", "duration": "3:45"}),
-        '{"song_id": "S3", "title": "cut',
-    ])
-    _write(f"{scratch_dir}/song-data/A/A/B/deeper/TRB.json", [json.dumps({**good, "song_id": "S9"})])
-    _write(f"{scratch_dir}/song-data/A/B/C/TRC.json", [json.dumps({**good, "song_id": "S8"})])
-    df = read_song_json(spark, scratch_dir).toPandas()
-    assert sorted(df["song_id"]) == ["S1", "S2"]
-    row = df[df["song_id"] == "S2"].iloc[0]
-    assert pd.isna(row["duration"]) and row["artist_id"] == "007" and row["year"] == 0
-    assert df["src_file"].str.endswith("TRA.json").all()
-    bad = parse_song_json(spark, scratch_dir).quarantine.collect()
-    assert [r.line for r in bad] == ['{"song_id": "S3", "title": "cut']
-
-
-def test_log_glob_reads_daily_files(spark, scratch_dir):
-    event = {"artist": None, "auth": "Logged In", "firstName": "W", "gender": "M", "itemInSession": 0,
-             "lastName": "F", "length": None, "level": "free", "location": "SF, CA", "method": "GET",
-             "page": "Home", "registration": 1540919166796.0, "sessionId": 38, "song": None,
-             "status": 200, "ts": 1541105830796, "userAgent": '"Mozilla"', "userId": "39"}
-    _write(f"{scratch_dir}/log_data/2018/11/2018-11-01-events.json",
-           [json.dumps(event), json.dumps({**event, "ts": "17", "itemInSession": 1})])
-    df = read_log_json(spark, scratch_dir).orderBy("itemInSession").toPandas()
-    assert list(df["ts"].astype("Int64")) == [1541105830796, pd.NA]
-    assert df["userAgent"].iloc[0] == '"Mozilla"' and df["userId"].iloc[0] == "39"
-    report = infer_json_schema(spark, f"{scratch_dir}/log_data/*/*/").toPandas()
-    types = dict(zip(report["field"], report["spark_type"]))
+def test_song_files_of_every_folder_and_bad_lines(spark, scratch_dir):
+    def song(song_id, **changes):
+        return json.dumps({"song_id": song_id, "title": f"Tune {song_id}", "artist_id": "0042", "artist_name": "The Testers",
+                           "artist_location": "Nowhere", "artist_latitude": 10.5, "artist_longitude": -3.25,
+                           "duration": 61.5, "year": 1999, "num_songs": 1} | changes)
+
+    bad = ['{"song_id": "cut off', song("x") + " and more", song("y") + song("z"), "[1, 2]"]
+    _write(f"{scratch_dir}/song-data/A/A/B/one.json", [song("a"), song("b", duration="a minute"), *bad])
+    _write(f"{scratch_dir}/song-data/C/B/A/two.json", [song("c")])
+    _write(f"{scratch_dir}/song-data/C/B/A/deeper/three.json", [song("d")])
+    got = {r.song_id: r for r in read_song_json(spark, scratch_dir).collect()}
+    assert sorted(got) == ["a", "b", "c"]
+    assert got["b"].duration is None and got["b"].artist_id == "0042" and got["b"].year == 1999
+    assert got["c"].src_file.endswith("C/B/A/two.json")
+    assert sorted(r.line for r in parse_song_json(spark, scratch_dir).quarantine.collect()) == sorted(bad)
+    assert [r.song_id for r in read_song_json(spark, scratch_dir, "song-data/C/*/*").collect()] == ["c"]
+
+
+def test_log_files_and_inferred_names(spark, scratch_dir):
+    events = [{"ts": 1_700_000_000_000, "page": "Help", "sessionId": 5, "itemInSession": 0, "userId": "u1", "length": None},
+              {"ts": "soon", "page": "Help", "sessionId": 5, "itemInSession": 1, "userId": "u1", "userid": 9}]
+    _write(f"{scratch_dir}/log_data/2023/11/2023-11-14-events.json", [json.dumps(e) for e in events])
+    first, second = read_log_json(spark, scratch_dir).orderBy("itemInSession").collect()
+    assert first.ts == 1_700_000_000_000 and second.ts is None and second.userId == "u1"
+    report = infer_json_schema(spark, f"{scratch_dir}/log_data/*/*/").collect()
+    types = {r.field: r.spark_type for r in report}
     assert types["ts"] == "string" and types["sessionId"] == "bigint" and types["length"] == "string"
+    assert types["userId"] == "string" and types["userid"] == "bigint"
+
+
+def test_limit_rows(spark):
+    assert explore.limit_rows(spark.range(10), 3).count() == 3
+    assert explore.limit_rows(spark.range(2), 3).count() == 2
 
 
 def test_sql_over_views_and_typed_udfs(spark):
-    events = spark.createDataFrame([(1541105830796,), (-1,), (None,)], "ts bigint")
+    events = spark.createDataFrame([(1_700_000_000_123,), (-1,), (None,)], "ts bigint")
     explore.register_views(spark, events=events)
     by_sql = explore.sql(spark, "SELECT count(*) AS n FROM events WHERE ts IS NOT NULL").first().n
     assert by_sql == 2
