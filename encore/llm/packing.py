@@ -190,7 +190,12 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, with_ids:
     ``with_ids`` adds the token ids themselves.  A null or empty text is one
     piece that holds the end id alone; an empty table gives an empty result.
     """
-    return pack_pieces(stage(token_pieces(documents, tokenizer, with_ids=with_ids), "token_pieces"))
+    pieces = token_pieces(documents, tokenizer, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(stage(pieces, "token_pieces"))
+    # Packing needs only the lengths; the ids join their place afterwards, so no task holds those of many pieces.
+    numbered = stage(pieces.withColumn("number", F.monotonically_increasing_id()), "token_pieces")
+    return pack_pieces(numbered.drop("ids")).join(numbered.select("number", "ids"), "number").drop("number")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
