@@ -8,8 +8,14 @@ mostly share theirs, so a run of windows with one anchor is one row:
 
 * a run whose anchor occurs nowhere else has no repeated window;
 * runs of equal content repeat as a whole;
-* only where runs share an anchor but differ in content, that is, where a
-  repeated passage begins, ends or has been edited, are single windows compared.
+* where runs share an anchor but differ in content, that is, where a repeated
+  passage begins, ends or has been edited, smaller parts are compared.
+
+Long windows are compared in blocks of neighbours before they are compared one
+by one.  Blocks lie on a grid around the anchor, so equal windows are in equal
+places of their blocks.  What all windows of a block have in common is its
+core, and what any of them covers is its cover: if the core is found nowhere
+else, no window is repeated; if the cover is, all are.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.tables import stage
@@ -34,11 +40,15 @@ _PLACE_BITS = np.uint64(28)
 
 @dataclass(frozen=True)
 class Units:
-    """What a window counts: ``tokens`` gives a slice's token codes, each document's bounds and each token's bytes."""
+    """What a window counts: ``tokens`` gives a slice's token codes, each document's bounds and each token's bytes.
+
+    ``block`` is the number of neighbouring windows compared at a time.
+    """
 
     tokens: Callable[[np.ndarray, np.ndarray], tuple]
     window: int
     gram: int
+    block: int = 1
 
 
 def byte_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple:
@@ -81,9 +91,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(codes: np.ndarray, bounds: np.ndarray, units: Units) -> tuple:
-    """Document, first window, number of windows, anchor hash and content hash of every run."""
+    """Document, first window, number of windows, tokens before the anchor, anchor hash and content hash of every run."""
     if len(codes) < units.window:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     ranges = _Ranges(codes)
     grams = ranges.every(units.gram)
     marked = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
@@ -99,7 +109,9 @@ def anchored_runs(codes: np.ndarray, bounds: np.ndarray, units: Units) -> tuple:
     after = np.concatenate((valid[1:] & (anchors[1:] == anchors[:-1]), [False]))
     last = np.flatnonzero(valid & ~after)
     documents = np.searchsorted(bounds, first, side="right") - 1
-    return documents, first - bounds[documents], last - first + 1, grams[anchors[first]], ranges.hash(first, last + units.window)
+    lead = anchors[first] - first if units.block > 1 else np.zeros(len(first), np.int64)  # single windows need no grid
+    return (documents, first - bounds[documents], last - first + 1, lead, grams[anchors[first]],
+            ranges.hash(first, last + units.window))
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -108,50 +120,107 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 
 def find_runs(rows: DataFrame, units: Units) -> DataFrame:
-    """key, doc_id, first, windows, anchor and content for the runs of ``keyed`` rows."""
+    """key, doc_id, first, windows, lead, anchor and content for the runs of ``keyed`` rows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch["text"]):
                 codes, bounds, _ = units.tokens(data, offsets)
-                owner, first, count, anchor, content = anchored_runs(codes, bounds, units)
+                owner, first, count, lead, anchor, content = anchored_runs(codes, bounds, units)
                 source = batch.select(["key", "doc_id"]).take(pa.array(owner + row))
                 yield pa.RecordBatch.from_arrays(
-                    [*source.columns, pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
+                    [*source.columns, *(pa.array(x.astype(np.int32)) for x in (first, count, lead)),
                      pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                    ["key", "doc_id", "first", "windows", "anchor", "content"])
+                    ["key", "doc_id", "first", "windows", "lead", "anchor", "content"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"key long, doc_id {kind}, first int, windows int, anchor long, content long")
+    return rows.mapInArrow(scan, f"key long, doc_id {kind}, first int, windows int, lead int, anchor long, content long")
+
 
+def _blocks(rows: DataFrame, contents: DataFrame, units: Units, block: int) -> DataFrame:
+    """The blocks of windows of each content, read from the document where it was first seen.
 
-def _single_windows(rows: DataFrame, contents: DataFrame, units: Units) -> DataFrame:
-    """One row per window of each content, read from the document where it was first seen."""
-    wanted = contents.groupBy(F.col("seen.key").alias("key")).agg(
-        F.collect_list(F.struct("anchor", "content", "copies", "earliest", "seen.first", "seen.windows")).alias("runs"))
+    ``place`` is the block's first window, counted from the content's, and
+    ``first`` the same in the document.  A block of one window has no core.
+    """
+    wanted = contents.groupBy(F.col("seen.key").alias("key")).agg(F.collect_list(F.struct(
+        "anchor", "content", "copies", "earliest", "seen.first", "seen.windows", "seen.lead")).alias("runs"))
     kind = contents.schema["earliest"].dataType.simpleString()
+    reach = units.window - units.gram
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch["text"]):
                 codes, bounds, _ = units.tokens(data, offsets)
+                ranges = _Ranges(codes)
                 lists = batch["runs"].slice(row, len(offsets) - 1)
                 runs = pa.RecordBatch.from_struct_array(lists.flatten())
+                first, count, lead = (runs[c].to_numpy().astype(np.int64) for c in ("first", "windows", "lead"))
+                shift = reach - lead  # grid position of the content's first window
+                number = (shift + count - 1) // block - shift // block + 1
+                which = np.repeat(np.arange(len(count)), number)
+                nth = np.arange(len(which)) - np.repeat(np.cumsum(number) - number, number)
+                corner = ((shift // block)[which] + nth) * block - shift[which]
+                place, end = np.maximum(corner, 0), np.minimum(corner + block, count[which])
                 base = np.repeat(bounds[:-1], lists.value_lengths().to_numpy())
-                count = runs["windows"].to_numpy().astype(np.int64)
-                which = np.repeat(np.arange(len(count)), count)
-                place = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-                start = (base + runs["first"].to_numpy())[which] + place
-                hashes = _Ranges(codes).hash(start, start + units.window)
+                origin = (base + first)[which]
+                cover = ranges.hash(origin + place, origin + end - 1 + units.window)
+                core = np.zeros(len(which), np.uint64)
+                if block > 1:
+                    latest = np.minimum(corner + block - 1, lead[which])
+                    core = ranges.hash(origin + latest, origin + corner + units.window)
                 taken = runs.select(["anchor", "content", "copies", "earliest"]).take(pa.array(which))
+                owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())[which] + row
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    [*taken.schema.names, "place", "window"])
+                    [batch["key"].take(pa.array(owner)), *taken.columns,
+                     *(pa.array(x.astype(np.int32)) for x in (first[which] + place, place, end - place)),
+                     pa.array(core.view(np.int64)), pa.array(cover.view(np.int64))],
+                    ["key", *taken.schema.names, "first", "place", "windows", "core", "cover"])
 
-    schema = f"anchor long, content long, copies long, earliest {kind}, place int, window long"
+    schema = (f"key long, anchor long, content long, copies long, earliest {kind}, "
+              "first int, place int, windows int, core long, cover long")
     return rows.select("key", "text").join(wanted, "key").mapInArrow(read, schema)
 
 
+def _contents(runs: DataFrame, document: str) -> DataFrame:
+    """Distinct contents of each anchor: how often and in which smallest document they occur, and one place."""
+    return runs.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(document).alias("earliest"),
+        F.min(F.struct("key", "first", "windows", "lead")).alias("seen"))
+
+
+def _spans_between(rows: DataFrame, contents: DataFrame, units: Units, block: int, later_only: bool) -> DataFrame:
+    """anchor, content and ``inner``: token spans, counted from the content's start, that other contents repeat."""
+    edited = contents.groupBy("anchor").count().where("count > 1")
+    blocks = _blocks(rows, contents.join(edited, "anchor", "left_semi"), units, block)
+    if block > 1:
+        blocks = stage(blocks, "window_blocks")
+        covers = stage(_contents(blocks.select(
+            "key", "earliest", "first", "windows", F.lit(0).alias("lead"),
+            F.col("core").alias("anchor"), F.col("cover").alias("content")), "earliest"), "block_covers")
+        finer = _spans_between(rows, covers, units, 1, later_only)
+        found = covers.drop("seen").join(finer, ["anchor", "content"], "left").where("copies > 1 OR inner IS NOT NULL")
+    else:
+        blocks = stage(blocks.drop("key", "first"), "single_windows")
+        found = (blocks.groupBy(F.col("core").alias("anchor"), F.col("cover").alias("content"))
+                 .agg(F.count(F.lit(1)).alias("copies"), F.min("earliest").alias("earliest")).where("copies > 1")
+                 .withColumn("inner", F.lit(None).cast("array<struct<start: int, end: int>>")))
+    found = found.select(F.col("anchor").alias("core"), F.col("content").alias("cover"), F.col("copies").alias("covers"),
+                         F.col("earliest").alias("first_doc"), "inner")
+    whole = F.col("first_doc") < F.col("earliest") if later_only else F.col("covers") > 1
+    open_blocks = blocks if later_only else blocks.where("copies = 1")  # a content with copies is repeated as a whole
+    return (open_blocks.join(found, ["core", "cover"])
+            .select("anchor", "content", _placed(F.col("place"), F.col("windows"), whole, units).alias("inner"))
+            .where("size(inner) > 0").groupBy("anchor", "content").agg(F.flatten(F.collect_list("inner")).alias("inner")))
+
+
+def _placed(start: Column, windows: Column, whole: Column, units: Units) -> Column:
+    """The span of all ``windows`` from ``start`` if ``whole``, else the ``inner`` spans moved there."""
+    everything = F.struct(start.alias("start"), (start + windows - 1 + units.window).alias("end"))
+    return F.when(whole, F.array(everything)).otherwise(F.transform("inner", lambda s: F.struct(
+        (start + s["start"]).alias("start"), (start + s["end"]).alias("end"))))
+
+
 def repeated_spans(rows: DataFrame, runs: DataFrame, units: Units, later_only: bool) -> DataFrame:
     """key and the list of (start, end) token spans covered by repeated windows.
 
@@ -159,24 +228,13 @@ def repeated_spans(rows: DataFrame, runs: DataFrame, units: Units, later_only: b
     ``later_only`` a window counts as repeated only where a smaller doc_id has
     it too, else wherever it occurs twice.
     """
-    contents = stage(runs.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("earliest"),
-        F.min(F.struct("key", "first", "windows")).alias("seen")), "run_contents")
-    edited = contents.groupBy("anchor").count().where("count > 1")
-    windows = stage(_single_windows(rows, contents.join(edited, "anchor", "left_semi"), units), "single_windows")
-    totals = windows.groupBy("window").agg(F.min("earliest").alias("first_doc"),
-                                           F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    elsewhere = F.col("first_doc") < F.col("earliest") if later_only else F.col("copies") == 1
-    places = (windows.join(totals, "window").where(elsewhere)
-              .groupBy("anchor", "content").agg(F.collect_set("place").alias("places")))
+    contents = stage(_contents(runs, "doc_id"), "run_contents")
+    inner = _spans_between(rows, contents, units, units.block, later_only)
     whole = F.col("doc_id") > F.col("earliest") if later_only else F.col("copies") > 1
-    start, width = F.col("first"), units.window
-    span = F.when(whole, F.array(F.struct(start.alias("start"), (start + F.col("windows") - 1 + width).alias("end")))).otherwise(
-        F.transform("places", lambda p: F.struct((start + p).alias("start"), (start + p + width).alias("end"))))
     decided = (runs.join(contents.select("anchor", "content", "copies", "earliest"), ["anchor", "content"])
-               .join(places, ["anchor", "content"], "left"))
-    return (decided.select("key", span.alias("spans")).where("size(spans) > 0")
-            .groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+               .join(inner, ["anchor", "content"], "left"))
+    return (decided.select("key", _placed(F.col("first"), F.col("windows"), whole, units).alias("spans"))
+            .where("size(spans) > 0").groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def remove_spans(rows: DataFrame, spans: DataFrame, units: Units, joiner: bytes | None) -> DataFrame:

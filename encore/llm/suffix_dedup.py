@@ -4,8 +4,8 @@ Documents arrive in batches.  A batch's suffixes, sampled at anchors so that
 every string of 200 bytes holds one, are sorted by the text that follows (in
 hash order, which brings equal texts together as alphabetical order would) and
 merge-joined with the sorted suffixes of each existing level.  The batch then
-becomes a level itself; levels of equal size merge into one of twice the size,
-so n batches make at most log2(n) + 1 levels.
+becomes a level itself; before the next batch, levels of equal size merge into
+one of twice the size, so n batches make at most log2(n) + 2 levels.
 
 A string that occurs twice is removed everywhere, the first occurrence included.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.llm.repeats import Units, byte_tokens, find_runs, keyed, remove_spans, repeated_spans
 from encore.llm.tables import read_documents, stage
 
-SUFFIXES = Units(byte_tokens, window=200, gram=48)
+SUFFIXES = Units(byte_tokens, window=200, gram=48, block=16)
 #: Batches that a whole corpus is taken in.
 BATCHES = 2
 
@@ -29,25 +29,24 @@ BATCHES = 2
 class SuffixLevels:
     """Sampled suffixes of all batches so far, and the anchors found more than once."""
 
-    levels: list[tuple[int, DataFrame]] = field(default_factory=list)
+    levels: list[tuple[int, list[DataFrame], DataFrame]] = field(default_factory=list)
     matches: list[DataFrame] = field(default_factory=list)
 
     def add(self, batch: DataFrame) -> None:
         """Index the runs of a batch of documents and match them against every level."""
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, older, anchors), (_, newer, more) = self.levels[-2:]
+            merged = stage(anchors.unionByName(more).distinct(), "merged_anchors")
+            self.levels[-2:] = [(2 * size, older + newer, merged)]
         runs = stage(batch, "suffixes")
         counted = stage(runs.groupBy("anchor").count(), "suffix_anchors")
         self.matches.append(counted.where("count > 1").select("anchor"))
-        self.matches += [counted.join(level_anchors, "anchor", "left_semi").select("anchor")
-                         for _, (_, level_anchors) in self.levels]
-        size, tables = 1, ([runs], counted.select("anchor"))
-        while self.levels and self.levels[-1][0] == size:
-            _, (older, anchors) = self.levels.pop()
-            size, tables = 2 * size, ([*older, *tables[0]], stage(anchors.unionByName(tables[1]).distinct(), "merged_anchors"))
-        self.levels.append((size, tables))
+        self.matches += [counted.join(anchors, "anchor", "left_semi").select("anchor") for _, _, anchors in self.levels]
+        self.levels.append((1, [runs], counted.select("anchor")))
 
     def shared_runs(self) -> DataFrame:
         """Runs of all batches whose anchor occurs more than once."""
-        runs = [r for _, (tables, _) in self.levels for r in tables]
+        runs = [r for _, tables, _ in self.levels for r in tables]
         everything, anchors = runs[0], self.matches[0]
         for r in runs[1:]:
             everything = everything.unionByName(r)
