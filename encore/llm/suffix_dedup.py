@@ -62,9 +62,10 @@ def drop_repeated_strings(documents: DataFrame, batches: int = BATCHES) -> DataF
     kept_sha256 and kept (the bytes that are left).  A null text is empty.
     """
     rows = keyed(documents)
+    unnamed = rows.withColumn("doc_id", F.lit(0))  # all occurrences count alike, so the index needs no ids
     index = SuffixLevels()
     for k in range(batches):
-        index.add(find_runs(rows.where(F.pmod("key", F.lit(batches)) == k), SUFFIXES))
+        index.add(find_runs(unnamed.where(F.pmod("key", F.lit(batches)) == k), SUFFIXES))
     spans = repeated_spans(rows, stage(index.shared_runs(), "shared_suffixes"), SUFFIXES, later_only=False)
     return remove_spans(rows, spans, SUFFIXES, joiner=None).select(
         "doc_id", F.col("tokens").alias("n_bytes"), F.col("removed").alias("n_removed"),
