@@ -27,7 +27,6 @@ from encore.session import checkpoint_root
 from encore.streaming.sources import (
     event_time,
     file_date_ms,
-    later_batch_cutoff,
     latest_versions,
     prepare_sink,
     versioned_sink,
@@ -125,84 +124,46 @@ def read_listeners_sliding_window(spark: SparkSession, sink: str) -> DataFrame:
 # --- sessionization by inactivity gap -------------------------------------
 
 GAP_MS = 30 * 60 * 1000
-_SESSION_SCHEMA = "user_id string, session_start long, session_end long, events long, plays long, region_start long"
-_SESSION_STATE = "starts array<long>, ends array<long>, events array<long>, plays array<long>"
+_STRETCH_SCHEMA = "user_id string, stretch bigint, first_ts bigint, last_ts bigint, events bigint, plays bigint"
 
 
 def sessions_by_gap(events: DataFrame, sink: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Per known user, sessions split wherever 30 minutes pass without an event.
+    """Per known user and half hour of event time: first and last event, events and plays.
 
-    The per-user state function is defined inside this builder so Spark
-    ships it to the Python workers by value.
+    Events within one half hour are always less than the gap apart, so they
+    belong to one session and the stream need not keep them.  State holds one
+    row per user and half hour until the watermark has passed it.
+    :func:`read_sessions_by_gap` joins neighbouring half hours to sessions.
     """
-    gap_ms = GAP_MS
-
-    def gap_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per-user state: the sessions that a late event could still change.
-
-        New events and open sessions are swept in start order; an interval whose
-        start is less than the gap after the running end joins that session, so
-        a late event can extend or bridge sessions but never split one.  Sessions
-        that end a gap before the watermark can change no more and leave the
-        state; the state is therefore bounded by the lateness bound, not by how
-        many events a user sends.  Each call with new events re-states every open
-        session, replacing what earlier batches said about that stretch of time.
-        """
-        (user,) = key
-        starts, ends, events, plays = ([], [], [], [])
-        if state.exists:
-            starts, ends, events, plays = (list(x) for x in state.get)
-        new = [b for b in batches if len(b)]
-        if new:
-            b = pd.concat(new, ignore_index=True)
-            parts = pd.DataFrame({
-                "s": list(starts) + list(b["ts"]), "e": list(ends) + list(b["ts"]),
-                "n": list(events) + [1] * len(b), "p": list(plays) + [int(x) for x in b["is_play"]],
-            }).sort_values(["s", "e"], kind="mergesort")
-            merged: list[list[int]] = []
-            for s_, e_, n_, p_ in parts.itertuples(index=False, name=None):
-                if merged and s_ - merged[-1][1] < gap_ms:
-                    last = merged[-1]
-                    last[1], last[2], last[3] = max(last[1], e_), last[2] + n_, last[3] + p_
-                else:
-                    merged.append([int(s_), int(e_), int(n_), int(p_)])
-            starts, ends, events, plays = (list(col) for col in zip(*merged))
-            region = starts[0]
-            yield pd.DataFrame({
-                "user_id": user, "session_start": starts, "session_end": ends,
-                "events": events, "plays": plays, "region_start": region,
-            })
-        watermark = state.getCurrentWatermarkMs()
-        keep = [i for i, e in enumerate(ends) if e + gap_ms > watermark]
-        state.update(([starts[i] for i in keep], [ends[i] for i in keep],
-                      [events[i] for i in keep], [plays[i] for i in keep]))
-        if keep:
-            state.setTimeoutTimestamp(max(ends[i] for i in keep) + gap_ms)
-
-    e = (
+    stretches = (
         events.where(is_known_user() & F.col("ts").isNotNull())
-        .select("userId", "ts", F.coalesce(is_play(), F.lit(False)).cast("int").alias("is_play"))
         .withColumn("event_time", event_time())
         .withWatermark("event_time", LATENESS)
+        .groupBy("userId", F.window("event_time", SESSION_GAP)).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("events"), F.count(F.when(is_play(), 1)).alias("plays"))
+        .select(F.col("userId").alias("user_id"), F.unix_millis(F.col("window.start")).alias("stretch"),
+                "first_ts", "last_ts", "events", "plays")
     )
-    sessions = e.groupBy("userId").applyInPandasWithState(
-        gap_sessions, _SESSION_SCHEMA, _SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    prepare_sink(events.sparkSession, sink, _SESSION_SCHEMA, versioned=True)
-    writer = sessions.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
+    prepare_sink(events.sparkSession, sink, _STRETCH_SCHEMA, versioned=True)
+    writer = stretches.writeStream.outputMode("update").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
 
 def read_sessions_by_gap(spark: SparkSession, sink: str) -> DataFrame:
-    """Current sessions: each row stands unless a later batch re-stated its stretch of time."""
-    v = spark.read.schema(_SESSION_SCHEMA + ", batch_id int").parquet(sink)
-    regions = v.groupBy("user_id", "batch_id").agg(F.min("region_start").alias("region_start"))
-    cutoffs = later_batch_cutoff(regions, "user_id").select("user_id", "batch_id", "cutoff")
-    kept = v.join(cutoffs, ["user_id", "batch_id"])
-    return kept.where(F.col("cutoff").isNull() | (F.col("session_start") < F.col("cutoff"))).select(
-        "user_id", "session_start", "session_end", "events", "plays"
-    )
+    """Sessions so far: a user's half hours, split where the gap or more lies between their events.
+
+    A user has at most 48 of them a day, however many events they send.
+    """
+    versions = spark.read.schema(_STRETCH_SCHEMA + ", batch_id int").parquet(sink)
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    opens = F.coalesce(F.col("first_ts") - F.lag("last_ts").over(in_order) >= GAP_MS, F.lit(True))
+    numbered = (latest_versions(versions, ["user_id", "stretch"]).withColumn("opens", opens.cast("int"))
+                .withColumn("session", F.sum("opens").over(in_order)))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first_ts").alias("session_start"), F.max("last_ts").alias("session_end"),
+        F.sum("events").alias("events"), F.sum("plays").alias("plays")).drop("session")
 
 
 # --- deduplication within the lateness bound -------------------------------

@@ -101,9 +101,3 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def later_batch_cutoff(regions: DataFrame, key: str) -> DataFrame:
-    """For each (key, batch_id, region_start): the smallest region start of any later batch."""
-    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return regions.withColumn("cutoff", F.min("region_start").over(w))
