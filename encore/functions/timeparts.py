@@ -52,6 +52,11 @@ def epoch_day(ts: Column | str) -> Column:
     return F.floor(_col(ts) / F.lit(MS_PER_DAY)).cast("int")
 
 
+def day_start(ts: Column | str) -> Column:
+    """Epoch milliseconds at which the UTC day of ``ts`` begins."""
+    return epoch_day(ts).cast("long") * F.lit(MS_PER_DAY)
+
+
 def day_to_date(day: Column | str) -> Column:
     """Inverse of :func:`epoch_day`: a day number back to a DATE."""
     return F.date_add(_epoch_date(), _col(day))

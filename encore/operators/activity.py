@@ -7,11 +7,14 @@ per-week keys are computed as integer day numbers and turned into dates only
 after aggregation.  Distinct counts are expressed as a distinct over the pair
 followed by a count, which Spark plans as two aggregation levels without
 collecting any group into one task.
+
+Reports over the fact take its rows as they are, or counted before the match
+by :func:`encore.operators.facts.counted_songplays`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
@@ -21,6 +24,11 @@ from encore.operators.plays import filter_plays, is_known_user, is_play
 from encore.session import checkpoint_root
 
 
+def _row_count(rows: DataFrame) -> Column:
+    """Number of rows, counting a row as often as its ``copies`` says if there is such a column."""
+    return F.sum("copies") if "copies" in rows.columns else F.count(F.lit(1))
+
+
 def _ranked(counts: DataFrame, key: str, value: str, k: int) -> DataFrame:
     """Top ``k`` rows by ``value`` desc then ``key`` asc, numbered 1..k.
 
@@ -34,13 +42,13 @@ def _ranked(counts: DataFrame, key: str, value: str, k: int) -> DataFrame:
 
 def top_songs(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` song ids with the most songplays rows, ranked."""
-    counts = fact.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
+    counts = fact.groupBy("song_id").agg(_row_count(fact).alias("plays"))
     return _ranked(counts, "song_id", "plays", k)
 
 
 def top_artists(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` artist ids with the most songplays rows, ranked."""
-    counts = fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("plays"))
+    counts = fact.groupBy("artist_id").agg(_row_count(fact).alias("plays"))
     return _ranked(counts, "artist_id", "plays", k)
 
 
@@ -126,7 +134,7 @@ def _plays_and_listeners(df: DataFrame, keys: list, user: str) -> DataFrame:
     Rows are counted per (key, user) first, a map-side combined aggregate;
     the second level sums those counts and counts the known users among them.
     """
-    per_user = df.groupBy(*keys, user).agg(F.count(F.lit(1)).alias("n"))
+    per_user = df.groupBy(*keys, user).agg(_row_count(df).alias("n"))
     return per_user.groupBy(*keys).agg(
         F.sum("n").alias("plays"),
         F.count(F.when(is_known_user(user), 1)).alias("listeners"),
@@ -196,7 +204,7 @@ def artist_daily_plays(fact: DataFrame) -> DataFrame:
     A compact daily rollup of the fact for trend dashboards: later questions
     over days or weeks of one artist read this instead of the fact.
     """
-    per_day = fact.select("artist_id", timeparts.epoch_day("ts").alias("d"), "user_id")
+    per_day = fact.withColumn("d", timeparts.epoch_day("ts"))
     counts = _plays_and_listeners(per_day, ["artist_id", "d"], "user_id")
     return counts.select("artist_id", timeparts.day_to_date("d").alias("day"), "plays", "listeners")
 
@@ -307,7 +315,7 @@ def trending_songs(fact: DataFrame, k: int = 10) -> DataFrame:
     checkpoint_root(fact.sparkSession)
     daily = (
         fact.groupBy("song_id", timeparts.epoch_day("ts").alias("d"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_row_count(fact).alias("n"))
         .checkpoint(eager=True)
     )
     last_d = daily.agg(F.max("d")).scalar()

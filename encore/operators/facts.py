@@ -12,7 +12,7 @@ broadcast when the lookup side is measured small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
@@ -82,6 +82,19 @@ def fact_songplays(events: DataFrame, lookup: DataFrame) -> DataFrame:
     return to_fact_columns(matched_plays(events, lookup))
 
 
+def counted_songplays(events: DataFrame, lookup: DataFrame, **columns: Column) -> DataFrame:
+    """The fact reduced to song_id, artist_id and the given ``columns``, equal plays in one row counted by ``copies``.
+
+    ``columns`` are expressions over the events.  Plays are counted before the
+    match, so a popular song reaches the join as a few rows, not one per play.
+    """
+    counted = timed_plays(events).groupBy(*_PLAY_KEYS, *(c.alias(name) for name, c in columns.items())).agg(
+        F.count(F.lit(1)).alias("copies"))
+    p, s = counted.alias("p"), lookup.alias("s")
+    return p.join(s, _match_condition("p", "s")).select(
+        "s.song_id", "s.artist_id", *(f"p.{name}" for name in columns), "p.copies")
+
+
 def fact_songplays_via_time(events: DataFrame, lookup: DataFrame, time: DataFrame) -> DataFrame:
     """The songplays fact with year and month looked up in the time dimension.
 
@@ -138,14 +151,15 @@ def match_rate_by_day(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per UTC day: timed plays, plays matching at least one lookup row, and the share.
 
     The lookup is reduced to its distinct match keys first, so fan-out cannot
-    count a play twice and the join output stays one row per play.
+    count a play twice, and plays are counted per day and song before the match.
     """
-    p = timed_plays(events).select("ts", *_PLAY_KEYS).alias("p")
+    p = timed_plays(events).groupBy(timeparts.epoch_day("ts").alias("d"), *_PLAY_KEYS).agg(
+        F.count(F.lit(1)).alias("copies")).alias("p")
     keys = lookup.select(*_LOOKUP_KEYS).distinct().withColumn("_hit", F.lit(1)).alias("s")
     flagged = p.join(keys, _match_condition("p", "s"), "left")
-    per_day = flagged.groupBy(timeparts.epoch_day("p.ts").alias("d")).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count("s._hit").alias("matched"),
+    per_day = flagged.groupBy("p.d").agg(
+        F.sum("p.copies").alias("plays"),
+        F.sum(F.when(F.col("s._hit") == 1, F.col("p.copies")).otherwise(0)).alias("matched"),
     )
     return per_day.select(
         timeparts.day_to_date("d").alias("day"),

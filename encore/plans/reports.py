@@ -6,18 +6,20 @@ Each function takes ``(spark, root)`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.operators import activity, curated, dimensions, quality
-from encore.plans.star import fact
+from encore.functions import timeparts
+from encore.operators import activity, curated, dimensions, operations, quality
+from encore.plans.star import counted_fact, lookup
 from encore.sources.tables import read_log_data, read_song_data
 
 
 def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return activity.top_songs(fact(spark, root), k)
+    return activity.top_songs(counted_fact(spark, root), k)
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return activity.top_artists(fact(spark, root), k)
+    return activity.top_artists(counted_fact(spark, root), k)
 
 
 def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -65,11 +67,11 @@ def user_listening_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_listeners(spark: SparkSession, root: str) -> DataFrame:
-    return activity.artist_listeners(fact(spark, root))
+    return activity.artist_listeners(counted_fact(spark, root, user_id=F.col("userId")))
 
 
 def artist_daily_plays(spark: SparkSession, root: str) -> DataFrame:
-    return activity.artist_daily_plays(fact(spark, root))
+    return activity.artist_daily_plays(counted_fact(spark, root, ts=timeparts.day_start("ts"), user_id=F.col("userId")))
 
 
 def new_vs_returning_users(spark: SparkSession, root: str) -> DataFrame:
@@ -93,12 +95,12 @@ def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trending_songs(spark: SparkSession, root: str) -> DataFrame:
-    return activity.trending_songs(fact(spark, root))
+    return activity.trending_songs(counted_fact(spark, root, ts=timeparts.day_start("ts")))
 
 
 def songs_never_played(spark: SparkSession, root: str) -> DataFrame:
     songs = dimensions.dim_songs(read_song_data(spark, root))
-    return activity.songs_never_played(songs, fact(spark, root))
+    return activity.songs_never_played(songs, counted_fact(spark, root))
 
 
 def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -135,3 +137,15 @@ def users_latest_level(spark: SparkSession, root: str) -> DataFrame:
 
 def users_level_history(spark: SparkSession, root: str) -> DataFrame:
     return curated.users_level_history(read_log_data(spark, root))
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return operations.session_funnel(read_log_data(spark, root))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    return operations.peak_concurrent_plays(read_log_data(spark, root))
+
+
+def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
+    return operations.artist_payout_shares(read_log_data(spark, root), lookup(spark, root))

@@ -7,7 +7,7 @@ DataFrame.  Nothing is collected; the caller decides where rows go.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from encore.operators import dimensions, explore, facts, plays
 from encore.sources.tables import read_log_data, read_song_data
@@ -21,6 +21,10 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_songplays(read_log_data(spark, root), lookup(spark, root))
 
 
+def counted_fact(spark: SparkSession, root: str, **columns: Column) -> DataFrame:
+    return facts.counted_songplays(read_log_data(spark, root), lookup(spark, root), **columns)
+
+
 def filter_plays(spark: SparkSession, root: str) -> DataFrame:
     return plays.filter_plays(read_log_data(spark, root))
 

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("song_data", "log_data", "landing_files")
@@ -24,6 +25,8 @@ def duck(sql: str, root: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.operators import activity, curated, dimensions, facts, plays, quality
+from encore.operators import activity, curated, dimensions, facts, operations, plays, quality
 from encore.plans import reports, star
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -61,6 +61,9 @@ CASES = {
     "late_events_report": (reports.late_events_report, quality.LATE_EVENTS_REPORT_SQL),
     "artists_one_row": (reports.artists_one_row, curated.ARTISTS_ONE_ROW_SQL),
     "users_latest_level": (reports.users_latest_level, curated.USERS_LATEST_LEVEL_SQL),
+    "session_funnel": (reports.session_funnel, operations.SESSION_FUNNEL_SQL),
+    "peak_concurrent_plays": (reports.peak_concurrent_plays, operations.PEAK_CONCURRENT_PLAYS_SQL),
+    "artist_payout_shares": (reports.artist_payout_shares, operations.ARTIST_PAYOUT_SHARES_SQL),
     "users_level_history": (reports.users_level_history, curated.USERS_LEVEL_HISTORY_SQL),
 }
 
