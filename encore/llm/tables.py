@@ -25,13 +25,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` is among ``kept``'s, one row per id.
 
-    Rows without an id cannot be named by a decision and stay.  Only ids that
-    several rows carry are shuffled to be reduced to one row each.
+    Rows without an id cannot be named by a decision and stay.  Documents move
+    once, by id: the join and the choice of one row per id share that shuffle.
     """
     ids = stage(kept.select("doc_id").where("doc_id IS NOT NULL"), "kept_ids")
-    repeated = ids.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = ids.join(repeated, "doc_id", "left_anti")
-    return (documents.join(once, "doc_id", "left_semi")
-            .unionByName(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .unionByName(documents.where(F.col("doc_id").isNull()))
-            .select(documents.columns))
+    named = documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(documents.where(F.col("doc_id").isNull())).select(documents.columns)
