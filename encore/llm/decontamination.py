@@ -1,10 +1,10 @@
 """Benchmark items inside training documents, also when edited or paraphrased.
 
-Runs of four words of the benchmark are looked up in all documents.  The rare
-ones are seeds: a run that far more documents hold than the item's others is a
-common phrase and says little.  Around the seeds a Smith-Waterman alignment
-scores the whole item against the passage, so changed, missing and added words
-cost a little each instead of hiding the copy.
+Runs of four words of the benchmark are seeds and looked up in all documents.
+Around every seed a Smith-Waterman alignment scores the whole item against the
+passage, so changed, missing and added words cost a little each instead of
+hiding the copy.  Passages with too few of the item's words to reach the score,
+such as a common phrase alone, are not aligned.
 
 Words are compared without case and ASCII punctuation.  The benchmark is taken
 in blocks of a fixed number of items, each small enough to be sent to all tasks.
@@ -26,8 +26,6 @@ from encore.llm.text_arrays import text_slices, windows, words
 
 SEED_WORDS = 4
 BLOCK_ITEMS = 20_000
-#: A seed is rare if at most this many times as many documents hold it as the item's median seed.
-COMMON = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of an item's best possible score from which a passage counts as a copy.
 LEAKED = 0.5
@@ -76,32 +74,21 @@ def _leaks_of_block(documents: DataFrame, item_ids: list, item_texts: pa.Array)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Documents with at least one seed, and their distinct seeds."""
+        """Documents with at least one seed."""
         for batch in batches:
-            for first, offsets, (rows, _, _, hashes) in plain_words(batch["text"]):
+            for first, _, (rows, _, _, hashes) in plain_words(batch["text"]):
                 at, found = windows(rows, hashes, SEED_WORDS)
                 place = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                hit = known[place] == found
-                pairs = np.unique(np.stack((rows[at[hit]], place[hit])), axis=1)
-                owners, ends = np.unique(pairs[0], return_index=True)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(ends, pairs.shape[1]), pa.int32()), pa.array(pairs[1]))
-                chosen = batch.select(["doc_id", "text"]).take(pa.array(owners + first))
-                yield pa.RecordBatch.from_arrays([*chosen.columns, lists], ["doc_id", "text", "seeds"])
+                owners = np.unique(rows[at[known[place] == found]])
+                yield batch.select(["doc_id", "text"]).take(pa.array(owners + first))
 
     if not len(known):
         return None
-    hits = stage(documents.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, text string, seeds array<long>"), "seed_hits")
-    holders = np.zeros(len(known), np.int64)
-    for row in hits.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect():  # bounded by the block
-        holders[row["seed"]] = row["count"]
+    hits = documents.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, text string")
     homes = defaultdict(list)
     for number, own in enumerate(seeds):
-        if len(own):
-            counts = holders[np.searchsorted(known, own)]
-            typical = np.median(counts[counts > 0]) if counts.any() else 0
-            for place in np.flatnonzero(counts <= COMMON * typical):
-                homes[int(own[place])].append((number, int(place)))
-    rare = np.array(sorted(homes), np.uint64)
+        for place, seed in enumerate(own.tolist()):
+            homes[seed].append((number, place))
     id_type = pa.array(item_ids).type
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +97,7 @@ def _leaks_of_block(documents: DataFrame, item_ids: list, item_texts: pa.Array)
             for first, offsets, (rows, starts, ends, hashes) in plain_words(batch["text"]):
                 at, found = windows(rows, hashes, SEED_WORDS)
                 regions = defaultdict(list)
-                for place in np.flatnonzero(np.isin(found, rare)):
+                for place in np.flatnonzero(np.isin(found, known)):
                     for number, offset in homes[int(found[place])]:
                         regions[int(rows[at[place]]), number].append(int(at[place]) - offset)
                 bounds = np.searchsorted(rows, np.arange(len(offsets)))
@@ -121,6 +108,8 @@ def _leaks_of_block(documents: DataFrame, item_ids: list, item_texts: pa.Array)
                     for group in groups:  # seeds of one copy begin close together
                         a = max(int(group[0]) - reach // 4, int(bounds[row]))
                         b = min(int(group[-1]) + reach + reach // 4 + 1, int(bounds[row + 1]))
+                        if np.isin(item, hashes[a:b]).sum() < LEAKED * reach:  # each matching word adds to the score once
+                            continue
                         got = align(item, hashes[a:b])
                         best = max(best, (got[0], a + got[1], a + got[2]), key=lambda x: x[0])
                     share = best[0] / (MATCH * reach)

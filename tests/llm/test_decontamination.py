@@ -20,3 +20,12 @@ def test_exact_and_edited_copies_are_found(spark):
     assert kept.count() == len(texts) - 2 and kept.columns == rows.columns
     assert decontamination.find_leaks(rows.limit(0), benchmark).count() == 0
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
+
+
+def test_many_equal_edited_copies_beside_a_verbatim_one(spark):
+    """Seeds that most copies hold count as much as those of a single document."""
+    words = [f"fact{k}" for k in range(36)]
+    edited = [f"other{k}" if k % 6 == 5 else w for k, w in enumerate(words)]
+    rows = documents(spark, [" ".join(words), *[f"{FILLER} {' '.join(edited)} {k}" for k in range(8)], FILLER])
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(rows, benchmark).collect()} == set(range(9))
