@@ -27,16 +27,16 @@ from encore.functions import timeparts
 from encore.operators import dimensions, facts
 from encore.operators.dimensions import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_TIME_SQL, DIM_USERS_SQL
 from encore.operators.facts import FACT_SONGPLAYS_SQL
-from encore.plans.ingest import INGEST_LOG_FILES_SQL
+from encore.plans.ingest import INGEST_LOG_FILES_SQL, SONG_FILE_RECORDS_SQL
 from encore.operators.plays import filter_plays
 from encore.sources import storage
-from encore.session import work_dir
-from encore.sources.json_lines import LOG_FILES, parse_log_lines
+from encore.session import scratch_dir, work_dir
+from encore.sources.globs import matching_files
+from encore.sources.json_lines import LOG_FILES, parse_log_lines, parse_once
 from encore.sources.tables import (
     DEFAULT_LOG_GLOB,
     DEFAULT_SONG_GLOB,
-    parse_log_json,
-    parse_song_json,
+    json_file_lines,
     read_inputs,
     read_landing_files,
     read_log_data,
@@ -100,17 +100,34 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, layout:
     tables and quarantine as they were.  Every table is replaced in full.
     """
     if layout == "json":
-        quarantine = output_root.rstrip("/") + "/quarantine"
-        catalog = parse_song_json(spark, input_root, song_glob).keep_quarantine(f"{quarantine}/song-data")
-        counts = store_catalog(catalog, output_root)
-        events = parse_log_json(spark, input_root, log_glob).keep_quarantine(f"{quarantine}/log_data")
+        counts = refresh_from_lines(spark, json_file_lines(spark, input_root, song_glob),
+                                    json_file_lines(spark, input_root, log_glob), output_root)
+        del counts["quarantine"]
     else:
         catalog, events = read_inputs(spark, input_root, layout)
         counts = store_catalog(catalog, output_root)
-    counts.update(store_activity(spark, events, output_root))
+        counts.update(store_activity(spark, events, output_root))
     return table_counts(spark, counts)
 
 
+def refresh_from_lines(spark: SparkSession, catalog_lines: DataFrame, log_lines: DataFrame,
+                       output_root: str) -> dict[str, int]:
+    """The full refresh from ``(path, line_no, line)`` rows of JSON; return row counts.
+
+    Each line is parsed once, into typed tables that all five results are
+    built from and that are removed at the end.  Unreadable lines are stored
+    under ``<output_root>/quarantine/`` and counted as ``quarantine``.
+    """
+    kept = output_root.rstrip("/") + "/quarantine"
+    with scratch_dir(spark, "parsed_lines") as scratch:
+        catalog = parse_once(catalog_lines, schemas.SONG_FIELDS, f"{scratch}/catalog")
+        counts = store_catalog(catalog.records, output_root)
+        unreadable = catalog.store_quarantine(f"{kept}/song-data")
+        events = parse_once(log_lines, schemas.LOG_FIELDS, f"{scratch}/events")
+        counts.update(store_activity(spark, events.records, output_root))
+        return counts | {"quarantine": unreadable + events.store_quarantine(f"{kept}/log_data")}
+
+
 def songs_round_trip(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
     """Store the songs dimension partitioned by year and artist, and read it back typed.
 
@@ -266,6 +283,14 @@ def full_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     return full_refresh(spark, root, work_dir(spark, "full_refresh"))
 
 
+def refresh_from_files(spark: SparkSession, root: str, song_glob: str = DEFAULT_SONG_GLOB,
+                       log_glob: str = DEFAULT_LOG_GLOB) -> DataFrame:
+    """The full refresh from the staged files that two path patterns choose, with the number of unreadable lines."""
+    lines = read_landing_files(spark, root)
+    catalog, events = matching_files(lines, song_glob), matching_files(lines, log_glob)
+    return table_counts(spark, refresh_from_lines(spark, catalog, events, work_dir(spark, "refresh_from_files")))
+
+
 def partitioned_songs_round_trip_query(spark: SparkSession, root: str) -> DataFrame:
     return songs_round_trip(spark, read_song_data(spark, root), work_dir(spark, "songs_round_trip"))
 
@@ -327,6 +352,15 @@ UNION ALL
 {ACTIVITY_LOAD_SQL}
 """
 
+REFRESH_FROM_FILES_SQL = f"""
+WITH song_data AS MATERIALIZED ({SONG_FILE_RECORDS_SQL}), log_data AS MATERIALIZED ({INGEST_LOG_FILES_SQL})
+{FULL_REFRESH_SQL}
+UNION ALL
+SELECT 'quarantine', count(*) FROM landing_files
+WHERE regexp_full_match(path, 'song-data(/[^/]+){{4}}|log_data(/[^/]+){{3}}')
+  AND CASE WHEN json_valid(line) THEN json_type(line) <> 'OBJECT' ELSE true END
+"""
+
 PARTITIONED_SONGS_ROUND_TRIP_SQL = """
 SELECT song_id, title, CASE WHEN artist_id = '' THEN NULL ELSE artist_id END AS artist_id, year, duration
 FROM song_data WHERE song_id IS NOT NULL

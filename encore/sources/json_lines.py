@@ -57,32 +57,55 @@ class ParsedLines:
     records: DataFrame
     quarantine: DataFrame
 
-    def keep_quarantine(self, path: str) -> DataFrame:
-        """Store the quarantined lines at ``path``, log how many, and return the records."""
+    def store_quarantine(self, path: str) -> int:
+        """Store the quarantined lines at ``path``; log and return how many there are."""
         self.quarantine.write.mode("overwrite").parquet(path)
         n = self.quarantine.sparkSession.read.parquet(path).count()
         log.warning("quarantined %d unreadable lines to %s", n, path)
+        return n
+
+    def keep_quarantine(self, path: str) -> DataFrame:
+        """Store the quarantined lines at ``path`` and return the records."""
+        self.store_quarantine(path)
         return self.records
 
 
+def _checked(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``is_object``: whether the line is exactly one JSON object."""
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
+    return lines.withColumn("is_object", F.json_object_keys("line").isNotNull() & one_value)
+
+
 def parse_lines(lines: DataFrame, schema: StructType, path_pattern: str) -> ParsedLines:
     """Parse ``(path, line_no, line)`` rows of the selected files with ``schema``.
 
     ``records`` has the schema's fields, then ``src_file`` (the path) and ``line_no``.
     """
-    selected = lines.where(F.col("path").rlike(path_pattern))
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
-    checked = selected.withColumn("_is_object", F.json_object_keys("line").isNotNull() & one_value)
-    parsed = checked.where("_is_object").select(
+    checked = _checked(lines.where(F.col("path").rlike(path_pattern)))
+    parsed = checked.where("is_object").select(
         F.from_json("line", schema).alias("r"),
         F.col("path").alias("src_file"),
         F.col("line_no"),
     )
     records = parsed.select(*[_field(f) for f in schema.fields], "src_file", "line_no")
-    quarantine = checked.where(~F.col("_is_object")).select("path", "line_no", "line")
+    quarantine = checked.where(~F.col("is_object")).select("path", "line_no", "line")
     return ParsedLines(records, quarantine)
 
 
+def parse_once(lines: DataFrame, schema: StructType, path: str) -> ParsedLines:
+    """Parse all ``lines`` and store the outcome at ``path``, from where records and quarantine are read.
+
+    Whatever is built from the records scans typed columns instead of parsing the text again.
+    """
+    parsed = _checked(lines).withColumn("r", F.when(F.col("is_object"), F.from_json("line", schema))).select(
+        *[_field(f) for f in schema.fields], F.col("path").alias("src_file"), "line_no",
+        F.when(~F.col("is_object"), F.col("line")).alias("line"), "is_object")
+    parsed.write.mode("overwrite").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    return ParsedLines(stored.where("is_object").drop("line", "is_object"),
+                       stored.where("NOT is_object").select(F.col("src_file").alias("path"), "line_no", "line"))
+
+
 def parse_song_lines(lines: DataFrame, path_pattern: str = SONG_SLICE_FILES) -> ParsedLines:
     """Catalog records from landing lines (default: the default catalog slice)."""
     return parse_lines(lines, schemas.SONG_FIELDS, path_pattern)

@@ -1,12 +1,13 @@
 """Command-line entry point: stream raw log files into the songplays table.
 
     spark-submit --py-files encore.zip encore/streaming/run.py \\
-        --logs s3a://bucket/raw/log_data/*/*/ --catalog s3a://bucket/raw/ \\
+        --catalog s3a://bucket/raw/ --log-glob 'log_data/*/*/' \\
         --sink s3a://bucket/warehouse/songplays_table/ --checkpoint s3a://bucket/checkpoints/songplays/
 
-New JSON Lines files under ``--logs`` are picked up as they land; each play
-is matched to the song lookup built from the catalog under ``--catalog``
-(raw JSON layout, or ``--catalog-layout staged``) and appended to the sink,
+New JSON Lines files that ``--log-glob`` matches under the input root are
+picked up as they land (the batch refresh takes the same patterns).  Each play
+is matched to the song lookup built from the catalog under ``--catalog`` (raw
+JSON layout, or ``--catalog-layout staged``) and appended to the sink,
 partitioned by year and month.  The checkpoint makes restarts resume where
 the last run stopped, with no play lost or written twice.  ``--once``
 processes what has landed and exits (for scheduled runs); otherwise the
@@ -20,7 +21,7 @@ import logging
 import sys
 
 from encore.session import build_session
-from encore.sources.tables import DEFAULT_SONG_GLOB, read_inputs
+from encore.sources.tables import DEFAULT_LOG_GLOB, DEFAULT_SONG_GLOB, read_inputs
 from encore.streaming import jobs
 from encore.streaming.sources import read_log_stream
 
@@ -29,8 +30,9 @@ log = logging.getLogger("encore.stream")
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Stream landing log files into songplays.")
-    parser.add_argument("--logs", required=True, help="folder or glob of landing JSON Lines log files")
     parser.add_argument("--catalog", required=True, help="input root holding the catalog")
+    parser.add_argument("--log-glob", default=DEFAULT_LOG_GLOB, help="log files to stream, under --catalog")
+    parser.add_argument("--logs", help="folder or glob of landing JSON Lines log files kept elsewhere")
     parser.add_argument("--catalog-layout", choices=["json", "staged"], default="json")
     parser.add_argument("--song-glob", default=DEFAULT_SONG_GLOB, help="catalog files of the 'json' layout, under --catalog")
     parser.add_argument("--sink", required=True, help="songplays table folder")
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("encore-songplays-stream")
     try:
         catalog, _ = read_inputs(spark, args.catalog, args.catalog_layout, args.song_glob)
-        events = read_log_stream(spark, args.logs, fmt="json", max_files_per_trigger=args.max_files)
+        logs = args.logs or args.catalog.rstrip("/") + "/" + args.log_glob
+        events = read_log_stream(spark, logs, fmt="json", max_files_per_trigger=args.max_files)
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
         query = jobs.enrich_plays(events, jobs.lookup_from_catalog(catalog), args.sink, args.checkpoint, trigger)
         query.awaitTermination()
