@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
-from encore.operators import activity, curated, dimensions, operations, quality
-from encore.plans.star import counted_fact, lookup
+from encore.operators import activity, audit, curated, dimensions, operations, quality, similarity
+from encore.operators.facts import FACT_SONGPLAYS_SQL
+from encore.operators.plays import is_known_user
+from encore.plans.star import counted_fact, fact, lookup
 from encore.sources.tables import read_log_data, read_song_data
 
 
@@ -149,3 +151,19 @@ def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def artist_payout_shares(spark: SparkSession, root: str) -> DataFrame:
     return operations.artist_payout_shares(read_log_data(spark, root), lookup(spark, root))
+
+
+def star_join_audit(spark: SparkSession, root: str) -> DataFrame:
+    catalog, events = read_song_data(spark, root), read_log_data(spark, root)
+    return audit.star_join_audit(fact(spark, root), {
+        "songs": dimensions.dim_songs(catalog), "artists": dimensions.dim_artists(catalog),
+        "users": dimensions.dim_users(events), "time": dimensions.dim_time(events)})
+
+
+def similar_artists(spark: SparkSession, root: str) -> DataFrame:
+    listens = counted_fact(spark, root, user_id=F.col("userId")).where(is_known_user("user_id"))
+    return similarity.similar_artists(listens)
+
+
+# Stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
+SIMILAR_ARTISTS_SQL = similarity.similar_artists_sql(FACT_SONGPLAYS_SQL)
