@@ -81,7 +81,9 @@ def build_index(postings: DataFrame, documents: int, terms: int) -> DataFrame:
     list k holds the places (``at``) from ``ends[k - 1]`` to ``ends[k]``.
     """
     m = F.expr(f"CAST(75 + (25 * n * {documents}L) DIV {max(terms, 1)}L AS long)")
-    sizes = postings.where(F.col("term") == WHOLE).groupBy(m.alias("m")).agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("slices"))
+    # Written out, the few sizes are known to be small, and no posting has to move to meet its stratum's.
+    sizes = stage(postings.where(F.col("term") == WHOLE).groupBy(m.alias("m"))
+                  .agg(F.ceil(F.count(F.lit(1)) / SLICE).alias("slices")), "stratum_sizes")
     dealt = (postings.where(F.col("term") != WHOLE).select("doc_id", "number", "term", "tf", m.alias("m")).join(sizes, "m")
              .withColumn("slice", F.pmod(F.xxhash64("number"), "slices")).drop("slices"))
     id_type = postings.schema["doc_id"].dataType.simpleString()
