@@ -21,12 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore import schemas
+from encore.functions import timeparts
 from encore.operators import dimensions, facts
 from encore.operators.plays import filter_plays, is_known_user, is_play
 from encore.session import checkpoint_root
 from encore.streaming.sources import (
     event_time,
-    file_date_ms,
     latest_versions,
     prepare_sink,
     versioned_sink,
@@ -34,6 +34,7 @@ from encore.streaming.sources import (
 
 LATENESS = "7 days"
 SESSION_GAP = "30 minutes"
+HOUR_MS = timeparts.MS_PER_HOUR
 
 
 def _start(stream_writer, checkpoint: str, trigger: dict, sink: str | None = None) -> StreamingQuery:
@@ -172,28 +173,85 @@ def dedup_events(events: DataFrame, sink: str, checkpoint: str, trigger: dict |
     """Drop repeated events keyed by (sessionId, itemInSession), the first arrival kept.
 
     ``dropDuplicatesWithinWatermark`` emits a key's first copy at once and
-    forgets the key a week of event time later, so state stays bounded.  An
-    event without a timestamp is timed by its file's date.
+    forgets the key a week of event time later, so state stays bounded.  The
+    few events without a timestamp have no age at which to forget them: their
+    keys are remembered for good, as copies can arrive months apart.
     """
+    keys = ["sessionId", "itemInSession"]
     keyed = events.where(F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull())
-    timed = keyed.withColumn("event_time", F.timestamp_millis(F.coalesce(F.col("ts"), file_date_ms())))
-    unique = (
-        timed.withWatermark("event_time", LATENESS)
-        .dropDuplicatesWithinWatermark(["sessionId", "itemInSession"])
+    timed = (
+        keyed.where(F.col("ts").isNotNull()).withColumn("event_time", event_time())
+        .withWatermark("event_time", LATENESS)
+        .dropDuplicatesWithinWatermark(keys)
         .drop("event_time")
     )
+    unique = timed.unionByName(keyed.where(F.col("ts").isNull()).dropDuplicates(keys))
     prepare_sink(events.sparkSession, sink, schemas.LOG_DATA, versioned=False)
     writer = unique.writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, trigger or {"availableNow": True}, sink)
 
 
 def read_dedup_events(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(schemas.LOG_DATA).parquet(sink).select(*schemas.LOG_DATA.fieldNames())
+    """Unique events so far; of a key that came with and without a timestamp, the row that has one."""
+    rows = spark.read.schema(schemas.LOG_DATA).parquet(sink).select(*schemas.LOG_DATA.fieldNames())
+    timed = rows.where(F.col("ts").isNotNull())
+    untimed = rows.where(F.col("ts").isNull())
+    keys = ["sessionId", "itemInSession"]
+    # Only keys that also came without a timestamp are looked for among the timed rows.
+    doubled = timed.join(untimed.select(*keys), keys, "left_semi").select(*keys)
+    return timed.unionByName(untimed.join(doubled, keys, "left_anti").select(*timed.columns))
+
+
+# --- adverts and the upgrades that follow them -------------------------------
+
+RESPONSE_TIME = "1 hour"
+_RESPONSE_SCHEMA = "user_id string, advert_ts bigint, upgrade_ts bigint"
+
+
+def advert_response(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Adverts shown to known users, joined with the upgrades they submit within the hour after.
+
+    Both are streams.  Each advert is written when it arrives, and again with
+    every upgrade that answers it, whichever of the two arrives first;
+    :func:`read_advert_response` makes that one row.  Repeated events repeat
+    rows and change nothing.  The join's state is dropped once the watermark,
+    a week behind, has passed the hour.  Besides the user it is keyed by the hour
+    of the day, so that a busy user's events are spread.
+    """
+    known = events.where(is_known_user() & F.col("ts").isNotNull())
+    hour = F.floor(F.col("ts") / F.lit(HOUR_MS))
+    adverts = (
+        known.where(F.col("page") == "Roll Advert")
+        .select(F.col("userId").alias("user_id"), F.col("ts").alias("advert_ts"), event_time().alias("advert_time"),
+                F.explode(F.array(hour, hour + 1)).alias("advert_hour"))
+        .withWatermark("advert_time", LATENESS)
+    )
+    upgrades = (
+        known.where(F.col("page") == "Submit Upgrade")
+        .select("userId", F.col("ts").alias("upgrade_ts"), event_time().alias("upgrade_time"), hour.alias("upgrade_hour"))
+        .withWatermark("upgrade_time", LATENESS)
+    )
+    answered = adverts.join(
+        upgrades,
+        (F.col("user_id") == F.col("userId")) & (F.col("advert_hour") == F.col("upgrade_hour"))
+        & (F.col("upgrade_time") >= F.col("advert_time"))
+        & (F.col("upgrade_time") <= F.col("advert_time") + F.expr(f"INTERVAL {RESPONSE_TIME}")),
+    ).select("user_id", "advert_ts", "upgrade_ts")
+    shown = known.where(F.col("page") == "Roll Advert").select(
+        F.col("userId").alias("user_id"), F.col("ts").alias("advert_ts"), F.lit(None).cast("bigint").alias("upgrade_ts"))
+    prepare_sink(events.sparkSession, sink, _RESPONSE_SCHEMA, versioned=False)
+    writer = shown.unionByName(answered).writeStream.format("parquet").outputMode("append")
+    return _start(writer, checkpoint, trigger or {"availableNow": True}, sink)
+
+
+def read_advert_response(spark: SparkSession, sink: str) -> DataFrame:
+    """One row per advert with the first upgrade that answers it, or null while there is none."""
+    return spark.read.schema(_RESPONSE_SCHEMA).parquet(sink).groupBy("user_id", "advert_ts").agg(
+        F.min("upgrade_ts").alias("upgrade_ts"))
 
 
 # --- subscription level changes, ordered per user --------------------------
 
-HOUR_MS = 3_600_000
 _RUN_START_SCHEMA = "user_id string, bucket long, ts long, sid long, item long, level string"
 _BUCKET_STATE = "ts array<long>, sid array<long>, item array<long>, level array<string>"
 

@@ -40,6 +40,10 @@ def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "stream_dedup_events", jobs.dedup_events, jobs.read_dedup_events)
 
 
+def stream_advert_response(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root, "stream_advert_response", jobs.advert_response, jobs.read_advert_response)
+
+
 def stream_level_changes(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "stream_level_changes", jobs.level_changes, jobs.read_level_changes)
 
@@ -86,3 +90,11 @@ SELECT user_id, ts, old_level, new_level FROM (
   FROM log_data WHERE {_KNOWN} AND ts IS NOT NULL AND level IS NOT NULL)
 WHERE old_level IS NOT NULL AND old_level <> new_level
 """
+
+STREAM_ADVERT_RESPONSE_SQL = f"""
+SELECT a.userId AS user_id, a.ts AS advert_ts, min(u.ts) AS upgrade_ts
+FROM (SELECT * FROM log_data WHERE page = 'Roll Advert' AND {_KNOWN} AND ts IS NOT NULL) a
+LEFT JOIN (SELECT * FROM log_data WHERE page = 'Submit Upgrade') u
+  ON u.userId = a.userId AND u.ts BETWEEN a.ts AND a.ts + 3600000
+GROUP BY 1, 2
+"""

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
-from encore.functions import timeparts
 from encore.sources.json_lines import parse_lines
 
 
@@ -65,12 +64,6 @@ def event_time(ts: str = "ts"):
     return F.timestamp_millis(F.col(ts))
 
 
-def file_date_ms(src_file: str = "src_file"):
-    """Epoch milliseconds of the YYYY-MM-DD date in a log file's name."""
-    d = F.try_to_date(F.regexp_extract(F.col(src_file), r"(\d{4}-\d{2}-\d{2})[^/]*$", 1))
-    return F.datediff(d, F.lit("1970-01-01").cast("date")).cast("long") * F.lit(timeparts.MS_PER_DAY)
-
-
 def prepare_sink(spark: SparkSession, path: str, schema: str, versioned: bool) -> None:
     """Create an empty sink folder so readers find it even before the first batch.
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from encore import schemas
 from encore.operators.facts import FACT_SONGPLAYS_SQL
 from encore.sources.tables import read_log_data, read_song_data
 from encore.streaming import jobs, queries
@@ -38,6 +39,7 @@ CASES = {
     "listeners_sliding_window": (jobs.listeners_sliding_window, jobs.read_listeners_sliding_window,
                                  queries.STREAM_LISTENERS_SLIDING_WINDOW_SQL),
     "sessions_by_gap": (jobs.sessions_by_gap, jobs.read_sessions_by_gap, queries.STREAM_SESSIONS_BY_GAP_SQL),
+    "advert_response": (jobs.advert_response, jobs.read_advert_response, queries.STREAM_ADVERT_RESPONSE_SQL),
     "level_changes": (jobs.level_changes, jobs.read_level_changes, queries.STREAM_LEVEL_CHANGES_SQL),
 }
 
@@ -72,6 +74,44 @@ def test_dedup_keeps_one_row_per_key(spark, landed, scratch_dir):
     assert len(got) == len(keys)
 
 
+def _land_in_turn(spark, folder, events):
+    """Made-up events, each list landed after the one before: (userId, page, ts, sessionId, itemInSession)."""
+    for batch in events:
+        rows = spark.createDataFrame(batch, "userId string, page string, ts long, sessionId long, itemInSession long")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LOG_DATA.fields if f.name not in rows.columns]
+        rows.select("*", *missing).coalesce(1).write.mode("append").parquet(folder)
+    return read_log_stream(spark, folder, max_files_per_trigger=1)
+
+
+DAY = 86_400_000
+START = 20_000 * DAY
+
+
+def test_dedup_catches_copies_without_a_timestamp_months_apart(spark, scratch_dir):
+    batches = [[("u", "Home", None, 1, 1), ("u", "Home", START, 1, 2), ("u", "Home", None, None, 1)],
+               [("u", "Home", START + 40 * DAY, 2, 1)], [("u", "Home", START + 80 * DAY, 2, 2), ("u", "Home", None, 2, 1)],
+               [("u", "Home", None, 1, 1), ("u", "Home", None, 3, 1)], [("u", "Home", START + 120 * DAY, 3, 1), ("u", "Home", None, 3, 1)]]
+    stream = _land_in_turn(spark, scratch_dir + "/landing", batches)
+    run_available(jobs.dedup_events(stream, scratch_dir + "/sink", scratch_dir + "/checkpoint"))
+    got = [(r.sessionId, r.itemInSession) for r in jobs.read_dedup_events(spark, scratch_dir + "/sink").collect()]
+    assert sorted(got) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
+
+
+def test_adverts_and_upgrades_meet_in_either_order_of_arrival(spark, scratch_dir):
+    hour = 3_600_000
+    batches = [
+        [("a", "Roll Advert", START + 5, 1, 1), ("b", "Submit Upgrade", START + 70, 1, 1), ("", "Roll Advert", START, 1, 1)],
+        [("a", "Submit Upgrade", START + 5 + hour, 1, 2), ("c", "Roll Advert", START + 6 * DAY, 1, 1)],
+        [("a", "Submit Upgrade", START + 9, 1, 3), ("b", "Roll Advert", START + 70, 1, 2), ("a", "Roll Advert", START + 5, 1, 1)],
+        [("a", "Submit Upgrade", START + 30 * DAY, 1, 4), ("a", "Roll Advert", START + 30 * DAY - hour - 1, 1, 5)],
+        [("a", "Roll Advert", START + 60 * DAY, 1, 6)]]
+    stream = _land_in_turn(spark, scratch_dir + "/landing", batches)
+    run_available(jobs.advert_response(stream, scratch_dir + "/sink", scratch_dir + "/checkpoint"))
+    got = {(r.user_id, r.advert_ts - START): r.upgrade_ts and r.upgrade_ts - START
+           for r in jobs.read_advert_response(spark, scratch_dir + "/sink").collect()}
+    assert got == {("a", 5): 9, ("b", 70): 70, ("c", 6 * DAY): None, ("a", 30 * DAY - hour - 1): None, ("a", 60 * DAY): None}
+
+
 def test_rerun_after_completion_adds_nothing(spark, landed, scratch_dir):
     root, folder = landed
     lookup = jobs.lookup_from_catalog(read_song_data(spark, root))
@@ -84,8 +124,6 @@ def test_rerun_after_completion_adds_nothing(spark, landed, scratch_dir):
 def test_streams_over_no_files_return_no_rows(spark, scratch_dir):
     import os
 
-    from encore import schemas
-
     empty = scratch_dir + "/empty_landing"
     os.makedirs(empty)
     for name, (job, reader, _) in sorted(CASES.items()):
