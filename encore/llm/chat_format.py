@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,10 +50,22 @@ def text_parts(text: Column) -> Column:
     return F.array(part).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """One part in the output: escaped text, or a placeholder named after its kind."""
-    placeholder = F.concat(F.lit("<|"), F.url_encode(F.coalesce(part["kind"], F.lit(""))), F.lit("|>"))
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(placeholder)
+def _content(parts: Column) -> Column:
+    """All parts in order: escaped text, and a placeholder named after the kind for each attachment.
+
+    Text is escaped when the next attachment or the end is reached, so a
+    control string spread over neighbouring parts is escaped as well.
+    """
+
+    def visit(state: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), F.url_encode(F.coalesce(part["kind"], F.lit(""))), F.lit("|>"))
+        is_text = part["kind"].eqNullSafe("text")
+        return F.struct(
+            F.when(is_text, state["done"]).otherwise(F.concat(state["done"], escape(state["text"]), placeholder)).alias("done"),
+            F.when(is_text, F.concat(state["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def _expanded(part: Column) -> Column:
@@ -70,7 +83,7 @@ def format_turns(turns: DataFrame, learned_role: str = "assistant") -> DataFrame
     """
     parts = F.coalesce("parts", F.array().cast(PARTS))
     head = F.concat(F.lit("<|turn|>"), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
-    content = F.array_join(F.transform(parts, _visit), "")
+    content = _content(parts)
     learned = F.coalesce(F.col("role") == learned_role, F.lit(False))
     return turns.select(
         "conv_id", "turn", "role",
@@ -114,7 +127,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     open_id, state = conv, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 role, content = _TURN.fullmatch(text).groups()
                 state[0] += 1
-                state[1].update(f"{role}\n{unescape(content)}\n".encode())
+                state[1].update(f"{unquote_plus(role)}\n{unescape(content)}\n".encode())
                 state[4] += len(text)
                 if start is not None:
                     learned = unescape(text[start:start + length])
