@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,27 @@ def load_encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids.
+
+    The fast encoder gives up on white space of about a million characters in
+    a row; such a text goes through the ``tokenizers`` library.
+    """
+    from tokenizers import Tokenizer
+
+    fast, slow = load_encoder(path), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal slow
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            slow = slow or Tokenizer.from_file(path)
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def cut(total: int, length: int) -> list[int]:
     """Starts of a document's pieces: full ones at the end, what is left over first."""
     first = total % length or length
@@ -71,11 +92,11 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, length: int
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(path)
+        encode_text = token_encoder(path)
         for batch in batches:
             rows, starts, lengths, sums, pieces, ids = [], [], [], [], [], []
             for row, text in enumerate(batch["text"]):
-                tokens = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                tokens = encode_text(text.as_py() or "")
                 tokens = np.append(tokens, end_id).astype("<u4")
                 for k, start in enumerate(cut(len(tokens), length)):
                     piece = tokens[start:start + length] if start else tokens[:len(tokens) % length or length]
@@ -189,6 +210,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, with_ids:
 
     ``with_ids`` adds the token ids themselves.  A null or empty text is one
     piece that holds the end id alone; an empty table gives an empty result.
+    Repeated rows and rows that share a doc_id are each packed.
     """
     pieces = token_pieces(documents, tokenizer, with_ids=with_ids)
     if not with_ids:

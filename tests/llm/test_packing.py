@@ -37,6 +37,19 @@ def test_pieces_round_trip_and_fit(spark, monkeypatch, per_task):
         assert end <= packing.SEQUENCE
 
 
+def test_white_space_of_any_length_is_encoded(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_000_000, "x " * 10]
+    got = packing.token_pieces(documents(spark, texts)).groupBy("doc_id").agg({"length": "sum"}).collect()
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    assert {r.doc_id: r[1] for r in got} == {k: 1 + len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+
+
+def test_at_most_one_sequence_more_than_the_tokens_need(spark):
+    got = packing.pack_documents(documents(spark, [f"word{k} " * (37 * k % 900 + 1) for k in range(400)]), with_ids=False).collect()
+    least = -(-sum(r.length for r in got) // packing.SEQUENCE)
+    assert least <= len({r.sequence_id for r in got}) <= least + 1
+
+
 def test_cut_puts_the_short_piece_first():
     assert packing.cut(5, 4) == [0, 1]
     assert packing.cut(8, 4) == [0, 4]
