@@ -25,6 +25,7 @@ from encore.llm.text_arrays import text_bytes
 
 GRAM_BITS = 14
 UNKNOWN = "und"
+LETTER = r"\p{L}"
 #: Above this many languages the code is drawn at random instead of listing every split.
 EXHAUSTIVE = 6
 RANDOM_BITS = 64
@@ -120,7 +121,7 @@ def predict(documents: DataFrame, model: LanguageModel, *others: Column) -> Data
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model has learned no language.
     """
-    rows = documents.select("doc_id", *others, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    rows = documents.select("doc_id", *others, "text", F.coalesce(F.col("text").rlike(LETTER), F.lit(False)).alias("has_letter"))
     result = rows.drop("text", "has_letter").selectExpr(
         "*", "'' AS lang_pred", "CAST(0 AS double) AS score", "false AS ambiguous").schema
 
@@ -165,6 +166,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unidentified(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that have no identifiable language."""
-    labelled = predict(documents, learn(documents), F.struct("*").alias("document"))
+    """``documents`` without those that have no identifiable language.
+
+    These are the null texts and those without a letter.  Where no document
+    has a ``lang`` there is nothing to learn from, and all others stay.
+    """
+    model = learn(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(LETTER))
+    labelled = predict(documents, model, F.struct("*").alias("document"))
     return labelled.where(F.col("lang_pred") != UNKNOWN).select("document.*")

@@ -23,11 +23,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose ``doc_id`` is among ``kept``'s, one row per id.
+    """The rows of ``documents`` whose ``doc_id`` is among ``kept``'s, one row per id and text.
 
-    Rows without an id cannot be named by a decision and stay.  Documents move
-    once, by id: the join and the choice of one row per id share that shuffle.
+    Different texts under one id stay together, as a decision cannot tell them
+    apart, and rows without an id cannot be named by a decision and stay.
+    Documents move once, by id: the join and the choice of one row share that
+    shuffle.
     """
     ids = stage(kept.select("doc_id").where("doc_id IS NOT NULL"), "kept_ids")
-    named = documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = documents.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.unionByName(documents.where(F.col("doc_id").isNull())).select(documents.columns)

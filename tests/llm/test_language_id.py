@@ -31,6 +31,11 @@ def test_rejected_documents_go_and_columns_stay(spark):
     assert language_id.drop_unidentified(rows.limit(0)).count() == 0
 
 
+def test_a_corpus_without_labels_stays(spark):
+    rows = documents(spark, ["good text here", "123", None, "été"], langs=[None] * 4)
+    assert [r.doc_id for r in language_id.drop_unidentified(rows).collect()] == [0, 3]
+
+
 def test_codewords_differ_for_any_number_of_languages():
     for count in (1, 2, 3, 6, 7, 40):
         code = language_id.codewords(count)
