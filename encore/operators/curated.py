@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
+from encore.operators.facts import FACT_SONGPLAYS_SQL
 from encore.operators.plays import is_known_user
 
 
@@ -95,6 +96,25 @@ def users_level_history(events: DataFrame, bucket_ms: int = timeparts.MS_PER_HOU
     )
 
 
+def level_at_play(fact: DataFrame, history: DataFrame, last_ts: int, bin_ms: int = 7 * timeparts.MS_PER_DAY) -> DataFrame:
+    """Each songplays row once, with the level interval of :func:`users_level_history` that holds its time.
+
+    Time is cut into bins, so plays meet intervals by equal user and bin
+    instead of by a range, and a busy user's plays are spread over many keys.
+    An interval stands in every bin it touches; open ones end at ``last_ts``,
+    the time of the last event.  The three interval columns are null for plays
+    of unknown users and for plays before a user's first interval.
+    """
+    first, last = F.floor(F.col("valid_from") / bin_ms), F.floor((F.coalesce("valid_to", F.lit(last_ts) + 1) - 1) / bin_ms)
+    intervals = history.where("valid_to IS NULL OR valid_to > valid_from").select(
+        F.col("user_id").alias("holder"), F.col("level").alias("interval_level"), F.col("valid_from").alias("level_since"),
+        F.col("valid_to").alias("level_until"), F.explode(F.sequence(first, F.greatest(first, last))).alias("bin"))
+    holds = ((F.col("user_id") == F.col("holder")) & (F.floor(F.col("ts") / bin_ms) == F.col("bin"))
+             & (F.col("level_since") <= F.col("ts")) & (F.col("level_until").isNull() | (F.col("ts") < F.col("level_until"))))
+    return fact.join(intervals, holds, "left").select(
+        "ts", "user_id", "session_id", "song_id", "artist_id", "level", "interval_level", "level_since", "level_until")
+
+
 # The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 ARTISTS_ONE_ROW_SQL = """
 WITH v AS (SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude,
@@ -130,3 +150,10 @@ SELECT userId AS user_id, level, ts AS valid_from,
        valid_to IS NULL AS is_current
 FROM s
 """
+
+LEVEL_AT_PLAY_SQL = f"""
+SELECT f.ts, f.user_id, f.session_id, f.song_id, f.artist_id, f.level,
+       h.level AS interval_level, h.valid_from AS level_since, h.valid_to AS level_until
+FROM ({FACT_SONGPLAYS_SQL}) f LEFT JOIN ({USERS_LEVEL_HISTORY_SQL}) h
+  ON h.user_id = f.user_id AND h.valid_from <= f.ts AND (h.valid_to IS NULL OR f.ts < h.valid_to)
+"""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
-from encore.operators import activity, audit, curated, dimensions, operations, quality, similarity
+from encore.operators import activity, audit, curated, dimensions, operations, paths, quality, rollup, similarity
 from encore.operators.facts import FACT_SONGPLAYS_SQL
 from encore.operators.plays import is_known_user
 from encore.plans.star import counted_fact, fact, lookup
+from encore.session import work_dir
 from encore.sources.tables import read_log_data, read_song_data
 
 
@@ -165,5 +166,23 @@ def similar_artists(spark: SparkSession, root: str) -> DataFrame:
     return similarity.similar_artists(listens)
 
 
+def level_at_play(spark: SparkSession, root: str) -> DataFrame:
+    events = read_log_data(spark, root)
+    last = events.agg(F.max("ts")).first()[0] or 0
+    return curated.level_at_play(fact(spark, root), curated.users_level_history(events), last)
+
+
+def play_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Totals at every grain, from the stored table of daily totals."""
+    path = work_dir(spark, "daily_totals")
+    totals = rollup.daily_totals(read_log_data(spark, root))
+    totals.write.parquet(path)
+    return rollup.play_rollup(spark.read.schema(totals.schema).parquet(path))
+
+
+def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    return paths.frequent_page_paths(read_log_data(spark, root))
+
+
 # Stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 SIMILAR_ARTISTS_SQL = similarity.similar_artists_sql(FACT_SONGPLAYS_SQL)

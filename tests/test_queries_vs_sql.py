@@ -64,6 +64,7 @@ CASES = {
     "session_funnel": (reports.session_funnel, operations.SESSION_FUNNEL_SQL),
     "peak_concurrent_plays": (reports.peak_concurrent_plays, operations.PEAK_CONCURRENT_PLAYS_SQL),
     "artist_payout_shares": (reports.artist_payout_shares, operations.ARTIST_PAYOUT_SHARES_SQL),
+    "level_at_play": (reports.level_at_play, curated.LEVEL_AT_PLAY_SQL),
     "star_join_audit": (reports.star_join_audit, audit.STAR_JOIN_AUDIT_SQL),
     "users_level_history": (reports.users_level_history, curated.USERS_LEVEL_HISTORY_SQL),
 }
