@@ -1,15 +1,19 @@
-"""Keyed merges into stored tables: newer versions replace older ones.
+"""Keyed merges into stored tables: newer versions of a row replace older ones.
 
 A stored table is kept hash-partitioned on its key (``bucket`` =
-``pmod(xxhash64(key), buckets)``).  A merge
+``pmod(xxhash64(key), buckets)``), and each bucket in versions.  A merge
 
-1. picks, per key, the winning version among the stored rows and the update
-   rows of the buckets the updates touch — one ``max`` over a struct that
-   orders (source priority, src_file, line_no, payload), an ordinary
-   aggregate with map-side combine, so no key's versions gather in one task;
-2. writes the merged buckets to a staging folder under the same parent, and
-3. replaces exactly those buckets in the stored table with dynamic partition
-   overwrite; buckets the updates do not touch keep their files.
+1. picks, per key, the winner among the stored rows and the update rows of the
+   buckets the updates touch - one ``max`` over a struct that orders (source
+   priority, src_file, line_no, payload), an ordinary aggregate with map-side
+   combine, so no key's versions gather in one task;
+2. writes these buckets once, as the table's next version, beside the current ones;
+3. makes them current by adding one small file to the list of current versions.
+
+Readers see all of a merge or nothing of it, and untouched buckets keep their
+files.  A merge that fails is invisible, and the next one overwrites what it
+left.  Replaced bucket versions stay for readers that have them open; remove
+their folders when no reader does.
 
 Rerunning a merge with the same updates picks the same winners, so the table
 does not change.  Pick ``buckets`` so that one bucket holds a few gigabytes
@@ -19,8 +23,7 @@ many writers as its size needs.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +32,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from encore import schemas
 from encore.plans.ingest import INGEST_LOG_FILES_SQL, SONG_FILE_RECORDS_SQL
-from encore.session import work_dir
-from encore.sources.json_lines import SONG_FILES, parse_log_lines, parse_song_lines
+from encore.session import scratch_dir, work_dir
+from encore.sources.json_lines import LOG_FILES, SONG_FILES, parse_once
 from encore.sources.tables import read_landing_files, read_log_data, read_song_data
 
 DEFAULT_BUCKETS = 64
+_CURRENT = "version int, bucket int"
 
 
 def _bucket(keys: Sequence[str], buckets: int):
@@ -64,11 +68,39 @@ def _pick(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
     )
 
 
+def _write_version(picked: DataFrame, path: str, version: int, buckets: Iterable[int]) -> None:
+    """Store the rows of ``buckets`` as ``version``, then make them current."""
+    rows = picked.drop("_prio").hint("rebalance", "bucket")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{path.rstrip('/')}/versions/version={version}")
+    current = rows.sparkSession.createDataFrame([(version, b) for b in buckets], _CURRENT)
+    current.coalesce(1).write.mode("append" if version else "overwrite").parquet(f"{path.rstrip('/')}/current")
+
+
+def _current_versions(spark: SparkSession, path: str) -> dict[int, int]:
+    """The current version of each bucket."""
+    rows = spark.read.schema(_CURRENT).parquet(f"{path.rstrip('/')}/current")
+    return {r.bucket: r.version for r in rows.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: StructType, versions: dict[int, int]) -> DataFrame:
+    """Rows of the given bucket versions, with ``line_no``; other folders are not read."""
+    stored = StructType([*schema.fields, StructField("line_no", IntegerType()), StructField("version", IntegerType()),
+                         StructField("bucket", IntegerType())])
+    chosen = [(F.col("version") == v) & F.col("bucket").isin([b for b, at in versions.items() if at == v])
+              for v in set(versions.values())]
+    rows = spark.read.schema(stored).parquet(f"{path.rstrip('/')}/versions")
+    return rows.where(reduce(lambda a, b: a | b, chosen, F.lit(False))).select(*schema.fieldNames(), "line_no")
+
+
+def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table as of its last merge."""
+    return _read_buckets(spark, path, schema, _current_versions(spark, path)).drop("line_no")
+
+
 def initialise(df: DataFrame, path: str, keys: Sequence[str], columns: Sequence[str],
                buckets: int = DEFAULT_BUCKETS) -> None:
     """Create the stored table at ``path`` from ``df``: one winning version per key."""
-    picked = _pick(_versions(df, keys, columns, 0, buckets), keys, columns).drop("_prio")
-    picked.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    _write_version(_pick(_versions(df, keys, columns, 0, buckets), keys, columns), path, 0, range(buckets))
 
 
 def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -79,24 +111,15 @@ def merge_into(spark: SparkSession, path: str, updates: DataFrame, keys: Sequenc
     of one key the greatest (src_file, line_no) wins.
     """
     columns = schema.fieldNames()
-    stored_schema = StructType(schema.fields + [
-        StructField("line_no", IntegerType(), True),
-        StructField("bucket", IntegerType(), True),
-    ])
-    stored = spark.read.schema(stored_schema).parquet(path)
     fresh = updates.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     new_versions = _versions(fresh, keys, columns, 1, buckets)
-    touched = new_versions.select("bucket").distinct()
-    old_versions = _versions(stored.join(touched, "bucket", "left_semi"), keys, columns, 0, buckets)
-    merged = _pick(old_versions.unionByName(new_versions), keys, columns).drop("_prio")
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.schema(stored_schema).parquet(staging)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(path)
-    )
-    return spark.read.schema(stored_schema).parquet(path).select(*columns)
+    touched = [r.bucket for r in new_versions.select("bucket").distinct().collect()]
+    if touched:
+        current = _current_versions(spark, path)
+        stored = _read_buckets(spark, path, schema, {b: current[b] for b in touched})
+        merged = _pick(_versions(stored, keys, columns, 0, buckets).unionByName(new_versions), keys, columns)
+        _write_version(merged, path, max(current.values()) + 1, touched)
+    return read_merged(spark, path, schema)
 
 
 _EVENT_KEYS = ("sessionId", "itemInSession")
@@ -108,8 +131,10 @@ def songplays_merge_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "songplays_merge")
     events = read_log_data(spark, root).where(F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull())
     initialise(events, f"{base}/events", _EVENT_KEYS, schemas.LOG_DATA.fieldNames())
-    new = parse_log_lines(read_landing_files(spark, root)).keep_quarantine(f"{base}/quarantine")
-    return merge_into(spark, f"{base}/events", new, _EVENT_KEYS, schemas.LOG_DATA)
+    lines = read_landing_files(spark, root).where(F.col("path").rlike(LOG_FILES))
+    with scratch_dir(spark, "parsed_lines") as scratch:
+        new = parse_once(lines, schemas.LOG_FIELDS, scratch).keep_quarantine(f"{base}/quarantine")
+        return merge_into(spark, f"{base}/events", new, _EVENT_KEYS, schemas.LOG_DATA)
 
 
 def catalog_upsert_query(spark: SparkSession, root: str) -> DataFrame:
@@ -117,8 +142,10 @@ def catalog_upsert_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "catalog_upsert")
     songs = read_song_data(spark, root).where(F.col("song_id").isNotNull())
     initialise(songs, f"{base}/songs", _SONG_KEYS, schemas.SONG_VERSIONS.fieldNames())
-    new = parse_song_lines(read_landing_files(spark, root), SONG_FILES).keep_quarantine(f"{base}/quarantine")
-    return merge_into(spark, f"{base}/songs", new, _SONG_KEYS, schemas.SONG_VERSIONS)
+    lines = read_landing_files(spark, root).where(F.col("path").rlike(SONG_FILES))
+    with scratch_dir(spark, "parsed_lines") as scratch:
+        new = parse_once(lines, schemas.SONG_FIELDS, scratch).keep_quarantine(f"{base}/quarantine")
+        return merge_into(spark, f"{base}/songs", new, _SONG_KEYS, schemas.SONG_VERSIONS)
 
 
 # The same results stated in SQL (DuckDB dialect), for the tests, over tables named song_data, log_data and landing_files.

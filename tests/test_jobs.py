@@ -3,6 +3,8 @@ and reruns, empty inputs and partition round trips behave."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +114,25 @@ def test_merge_rerun_changes_nothing(spark, scratch_dir):
     assert once == twice
 
 
+def test_a_merge_is_seen_whole_and_writes_only_its_buckets(spark, scratch_dir):
+    schema, keys = schemas.SONG_VERSIONS, ("song_id",)
+    songs = read_song_data(spark, data_dir("odd")).where("song_id IS NOT NULL")
+    merge.initialise(songs, scratch_dir, keys, schema.fieldNames(), buckets=8)
+    before = rows(merge.read_merged(spark, scratch_dir, schema).toPandas())
+    # A made-up correction of one song.
+    update = songs.orderBy("song_id").limit(1).withColumns({"title": F.lit("Corrected"), "line_no": F.lit(1)})
+    # What a merge leaves that stops before its rows are made current.
+    for bucket in (2, 3):
+        spark.read.parquet(f"{scratch_dir}/versions/version=0/bucket={bucket}").write.parquet(f"{scratch_dir}/versions/version=1/bucket={bucket}")
+    assert rows(merge.read_merged(spark, scratch_dir, schema).toPandas()) == before
+    for _ in range(2):
+        after = rows(merge.merge_into(spark, scratch_dir, update, keys, schema, buckets=8).toPandas())
+        assert len(after) == len(before) and sum(r[1] == "Corrected" for r in after) == 1
+    assert sorted(os.listdir(scratch_dir)) == ["current", "versions"]
+    written = {v: [b for b in os.listdir(f"{scratch_dir}/versions/version={v}") if b.startswith("bucket=")] for v in range(3)}
+    assert [len(b) for b in written.values()] == [8, 1, 1]
+
+
 def test_quarantine_keeps_unreadable_lines(spark, scratch_dir):
     # Made-up landing lines for the test: one good, one truncated, one not JSON, one empty,
     # and one with a string where a number belongs.
