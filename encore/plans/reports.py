@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import timeparts
-from encore.operators import activity, audit, curated, dimensions, operations, paths, quality, rollup, similarity
+from encore.operators import activity, audit, curated, dimensions, listeners, operations, paths, quality, rollup, similarity
 from encore.operators.facts import FACT_SONGPLAYS_SQL
 from encore.operators.plays import is_known_user
 from encore.plans.star import counted_fact, fact, lookup
@@ -184,5 +184,21 @@ def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
     return paths.frequent_page_paths(read_log_data(spark, root))
 
 
+def subscriber_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return listeners.subscriber_ledger(read_log_data(spark, root))
+
+
+def listener_year_review(spark: SparkSession, root: str) -> DataFrame:
+    return listeners.listener_year_review(read_log_data(spark, root))
+
+
+def taste_profile_release(spark: SparkSession, root: str, secret: str = "demo") -> DataFrame:
+    """The released table as stored, with its three columns only."""
+    path = work_dir(spark, "taste_profiles")
+    released = listeners.taste_profiles(read_log_data(spark, root), lookup(spark, root), secret)
+    released.write.parquet(path)
+    return spark.read.schema(released.schema).parquet(path)
+
+
 # Stated in SQL (DuckDB dialect), for the tests, over tables named song_data and log_data.
 SIMILAR_ARTISTS_SQL = similarity.similar_artists_sql(FACT_SONGPLAYS_SQL)

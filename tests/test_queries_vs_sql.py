@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.operators import activity, audit, curated, dimensions, facts, operations, plays, quality
+from encore.operators import activity, audit, curated, dimensions, facts, listeners, operations, plays, quality
 from encore.plans import reports, star
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -65,6 +65,8 @@ CASES = {
     "peak_concurrent_plays": (reports.peak_concurrent_plays, operations.PEAK_CONCURRENT_PLAYS_SQL),
     "artist_payout_shares": (reports.artist_payout_shares, operations.ARTIST_PAYOUT_SHARES_SQL),
     "level_at_play": (reports.level_at_play, curated.LEVEL_AT_PLAY_SQL),
+    "subscriber_ledger": (reports.subscriber_ledger, listeners.SUBSCRIBER_LEDGER_SQL),
+    "listener_year_review": (reports.listener_year_review, listeners.LISTENER_YEAR_REVIEW_SQL),
     "star_join_audit": (reports.star_join_audit, audit.STAR_JOIN_AUDIT_SQL),
     "users_level_history": (reports.users_level_history, curated.USERS_LEVEL_HISTORY_SQL),
 }
