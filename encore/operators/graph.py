@@ -101,16 +101,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
 
 def song_graph_pagerank(events: DataFrame) -> DataFrame:
-    """PageRank of (song, artist) pairs over the graph of in-session transitions."""
+    """PageRank of (song, artist) pairs over the graph of in-session transitions.
+
+    The pairs are numbered once, so the many rounds shuffle numbers instead of texts.
+    """
     plays = filter_plays(events)
-    nodes = plays.select(F.struct("song", "artist").alias("id")).distinct()
+    songs = _checkpointed(plays.select(F.struct("song", "artist").alias("pair")).distinct()
+                          .withColumn("id", F.monotonically_increasing_id()))
     edges = song_transitions(events).select(
-        F.struct(F.col("from_song").alias("song"), F.col("from_artist").alias("artist")).alias("src"),
-        F.struct(F.col("to_song").alias("song"), F.col("to_artist").alias("artist")).alias("dst"),
+        F.struct(F.col("from_song").alias("song"), F.col("from_artist").alias("artist")).alias("before"),
+        F.struct(F.col("to_song").alias("song"), F.col("to_artist").alias("artist")).alias("after"),
         F.col("transitions").cast("double").alias("w"),
     )
-    ranks = pagerank(nodes, edges)
-    return ranks.select(F.col("id.song").alias("song"), F.col("id.artist").alias("artist"), "rank")
+    numbered = edges.join(songs.toDF("before", "src"), "before").join(songs.toDF("after", "dst"), "after").select("src", "dst", "w")
+    ranks = pagerank(songs.select("id"), _checkpointed(numbered)).join(songs, "id")
+    return ranks.select(F.col("pair.song").alias("song"), F.col("pair.artist").alias("artist"), "rank")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

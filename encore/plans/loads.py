@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -149,23 +150,19 @@ def songplays_month_overwrite(
 ) -> DataFrame:
     """Rebuild only the (year, month) partitions of songplays that ``new_events`` touch.
 
-    Touched months are those of the new plays with a timestamp.  The plays
-    of the old and new events are first restricted to those months (a
-    semi-join against a set bounded by the data's time span, so the planner
-    broadcasts it), then matched to the catalog and written with dynamic
-    partition overwrite; files of other months are not touched.
+    Touched months are those of the new plays with a timestamp.  There are at
+    most as many as the data spans, so they are turned into ranges of ``ts``,
+    which the scan of the log can skip other months by.  The plays are then
+    matched to the catalog and written with dynamic partition overwrite; files
+    of other months are not touched.
     """
-    ym = timeparts.year_month("ts")
-    touched = (
-        filter_plays(new_events).where(F.col("ts").isNotNull())
-        .select(ym["year"].alias("year"), ym["month"].alias("month")).distinct()
-    )
+    day = F.trunc(timeparts.utc_date("ts"), "month")
+    starts = filter_plays(new_events).where(F.col("ts").isNotNull()).select(day.alias("start")).distinct()
+    spans = starts.select(*(F.datediff(month, F.lit("1970-01-01").cast("date")).cast("long") * timeparts.MS_PER_DAY
+                            for month in (F.col("start"), F.add_months("start", 1)))).collect()
     cols = [f.name for f in schemas.LOG_FIELDS.fields]
     combined = events.select(*cols).unionByName(new_events.select(*cols))
-    in_touched = (
-        filter_plays(combined).withColumns({"year": ym["year"], "month": ym["month"]})
-        .join(touched, ["year", "month"], "left_semi").drop("year", "month")
-    )
+    in_touched = combined.where(reduce(Column.__or__, ((F.col("ts") >= a) & (F.col("ts") < b) for a, b in spans), F.lit(False)))
     lookup = dimensions.song_lookup_from_catalog(catalog)
     rebuilt = facts.fact_songplays(in_touched, lookup)
     storage.write_table(rebuilt, songplays_path, schemas.PARTITIONS["songplays"], overwrite="dynamic")
@@ -232,22 +229,24 @@ def read_loaded_songplays(spark: SparkSession, songplays_path: str, manifest_pat
     return rows.join(committed, "load_id", "left_semi").select(*schemas.SONGPLAYS.fieldNames())
 
 
-def compact_songplays(spark: SparkSession, songplays_path: str, manifest_path: str, staging: str) -> DataFrame:
-    """Rewrite each songplays partition's small files into fewer, larger files.
+def compact_songplays(spark: SparkSession, songplays_path: str, manifest_path: str) -> DataFrame:
+    """Rewrite the partitions of songplays that hold several files into fewer, larger files.
 
     Incremental loads leave one more small file per partition and load.  The
-    committed rows (load ids kept) are clustered on the partition columns
-    (adaptive execution sizes the output files), written to ``staging`` and
-    copied back with dynamic partition overwrite, which replaces each
-    partition's files as a whole; rows of loads that never committed are
-    dropped on the way.  The table is never read and overwritten by one job.
+    committed rows (load ids kept) of such partitions are clustered on the
+    partition columns, where adaptive execution sizes the output files, and
+    written once: Spark moves a partition's new files into place only when all
+    are complete.  Rows of loads that never committed are dropped on the way.
     """
     rows = storage.read_table(spark, songplays_path, schemas.LOADED_SONGPLAYS)
-    committed = storage.read_table(spark, manifest_path, schemas.LOADED_FILES).select("load_id").distinct()
-    storage.write_table(rows.join(committed, "load_id", "left_semi").select(*schemas.LOADED_SONGPLAYS.fieldNames()),
-                        staging, schemas.PARTITIONS["songplays"])
-    storage.write_table(storage.read_table(spark, staging, schemas.LOADED_SONGPLAYS), songplays_path,
-                        schemas.PARTITIONS["songplays"], overwrite="dynamic")
+    files = spark.read.schema(schemas.LOADED_SONGPLAYS).parquet(songplays_path).groupBy("year", "month").agg(
+        F.countDistinct("_metadata.file_name").alias("files"))
+    split = files.where(F.col("files") > 1).collect()  # at most one row per month
+    if split:
+        chosen = reduce(Column.__or__, ((F.col("year") == m.year) & (F.col("month") == m.month) for m in split))
+        committed = storage.read_table(spark, manifest_path, schemas.LOADED_FILES).select("load_id").distinct()
+        kept = rows.where(chosen).join(committed, "load_id", "left_semi").select(*schemas.LOADED_SONGPLAYS.fieldNames())
+        storage.write_table(kept, songplays_path, schemas.PARTITIONS["songplays"], overwrite="dynamic")
     return read_loaded_songplays(spark, songplays_path, manifest_path)
 
 
@@ -310,7 +309,7 @@ def songplays_compaction_query(spark: SparkSession, root: str) -> DataFrame:
     start_loads(spark, events, catalog, songplays_path, manifest_path)
     new_events = parse_log_lines(read_landing_files(spark, root)).keep_quarantine(f"{base}/quarantine")
     incremental_log_load(spark, new_events, catalog, songplays_path, manifest_path)
-    return compact_songplays(spark, songplays_path, manifest_path, f"{base}/staging")
+    return compact_songplays(spark, songplays_path, manifest_path)
 
 
 def incremental_log_load_query(spark: SparkSession, root: str) -> DataFrame:

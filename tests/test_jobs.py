@@ -201,7 +201,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch_dir):
     new = parse_log_lines(read_landing_files(spark, root)).records
     before_rows = rows(loads.incremental_log_load(spark, new, catalog, sp, mf).toPandas())
     before_files = len(_files(sp))
-    after = loads.compact_songplays(spark, sp, mf, scratch_dir + "/stage")
+    after = loads.compact_songplays(spark, sp, mf)
     assert rows(after.toPandas()) == before_rows
     assert len(_files(sp)) < before_files
 
