@@ -1,7 +1,9 @@
-"""All addresses and numbers here are made up; the card numbers are well-known test numbers."""
+"""All addresses, numbers, passwords and keys here are made up; the card numbers are well-known test numbers."""
 
 from __future__ import annotations
 
+import hashlib
+import random
 import re
 
 from encore.llm import personal_data
@@ -39,7 +41,51 @@ def test_well_formed_spans_match_plain_search(spark):
     for i, text in enumerate(TEXTS):
         base = base_spans(text)
         assert set(base) <= set(got[i].spans.split(",")) | ({""} if not base else set()), text
-        assert got[i].n_email + got[i].n_ip + got[i].n_card + got[i].n_phone == len(base)
+        counts = [sum(s.startswith(kind) for s in base) for kind in PATTERNS]
+        assert [got[i].n_email, got[i].n_ip, got[i].n_card, got[i].n_phone] == counts
+        assert got[i].base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert got[i].n_spans == len([s for s in got[i].spans.split(",") if s])
+
+
+def test_precision_and_recall_of_additions(spark):
+    """Held against spans that were put in on purpose, among lookalikes that are no personal data."""
+    rng = random.Random(8)
+
+    def digits(count):
+        return "".join(rng.choice("0123456789") for _ in range(count))
+
+    def hexes(count):
+        return digits(3) + "ab" + "".join(rng.choice("0123456789abcdef") for _ in range(count - 5))
+
+    plain = [lambda: f"write to ann{digits(3)}@mail.example.com", lambda: f"call +1 (555) {digits(3)}-{digits(4)}",
+             lambda: f"the server {rng.randrange(1, 99)}.20.30.40", lambda: "pay by card 4111 1111 1111 1111", lambda: "nothing at all"]
+    private = [lambda: ("contact ", f"ann{digits(2)} [at] example [dot] org"), lambda: ("phone ", f"555-{digits(3)}-{digits(4)}"),
+               lambda: ("password=", hexes(18)), lambda: ('api token = "', hexes(40)), lambda: ("we use ", "AKIA" + digits(2) + "QWERTZ" + digits(8)),
+               lambda: ("secret: ", "p4ss" + digits(4) + "!x")]
+    harmless = [lambda: f"commit {hexes(40)}", lambda: f"sha256: {hexes(64)}", lambda: f"see {hexes(32)} there", lambda: f"version 555-{digits(3)}-{digits(4)}",
+                lambda: f"order id {digits(16)}x", lambda: "password: whatever you like", lambda: "an extraordinarily-long-compound-word"]
+    texts, want = [], set()
+    for i in range(1200):
+        text = "so it is "
+        if i % 3 == 0:
+            before, value = rng.choice(private)()
+            want.add((i, len(text + before), len(text + before + value)))
+            text += before + value
+        else:
+            text += rng.choice(plain if i % 3 == 1 else harmless)()
+        texts.append(text + " and so on")
+    got = set()
+    for r in personal_data.find_personal_data(documents(spark, texts)).collect():
+        base = base_spans(texts[r.doc_id])
+        got |= {(r.doc_id, *map(int, s.split(":")[1:])) for s in r.spans.split(",") if s and s not in base}
+    assert len(got & want) >= 0.95 * len(want), sorted(texts[i] for i, *_ in want - got)[:20]
+    assert len(got & want) >= 0.95 * len(got), sorted(texts[i] for i, *_ in got - want)[:20]
+
+
+def test_many_matches_in_one_text(spark):
+    text = "1.2.3.4 " * 60_000
+    row = personal_data.find_personal_data(documents(spark, [text])).first()
+    assert row.n_ip == 60_000 and row.spans.endswith(f"ip:{len(text) - 8}:{len(text) - 1}")
 
 
 def test_empty_table(spark):
