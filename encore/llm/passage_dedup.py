@@ -1,11 +1,12 @@
 """Repeated passages of words, removed from all documents but the first.
 
-The windows of 13 words are the edges of a de Bruijn graph of the corpus.  It
-is built compacted: consecutive edges with the same anchor form one path, and
-paths that occur more than once meet in joins on their anchor and content.
-Where a path branches, because a passage starts, ends or was edited, its edges
-are compared one by one.  Every path keeps its source coordinates, which give
-the words to remove.
+The windows of 13 words would be the edges of a de Bruijn graph of the corpus.
+That graph is never built edge by edge, as it would take several times the
+space of the texts.  Consecutive edges with the same anchor are taken as one
+path, and paths that occur more than once meet in joins on their anchor and
+content.  Only where paths of one anchor differ, because a passage starts, ends
+or was edited, are their edges compared one by one.  Every path keeps its source
+coordinates, which give the words to remove.
 """
 
 from __future__ import annotations
