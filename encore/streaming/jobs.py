@@ -12,13 +12,9 @@ after the events they hold, so the bound is a week.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore import schemas
 from encore.functions import timeparts
@@ -253,69 +249,33 @@ def read_advert_response(spark: SparkSession, sink: str) -> DataFrame:
 # --- subscription level changes, ordered per user --------------------------
 
 _RUN_START_SCHEMA = "user_id string, bucket long, ts long, sid long, item long, level string"
-_BUCKET_STATE = "ts array<long>, sid array<long>, item array<long>, level array<string>"
 
 
 def level_changes(events: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """One row per known user's level change, in the order of ts, sessionId, itemInSession.
 
-    The stream keeps (user, hour) buckets; :func:`read_level_changes` joins
-    the buckets of each user in order.  The state function is defined inside
-    this builder so Spark ships it to the Python workers by value.
+    State holds one row per user and hour, with that hour's events, until the
+    watermark has passed it, so the busiest user is spread over many rows.  Each
+    batch re-states the run starts of the hours it adds to: an hour's first event
+    and every event whose predecessor within the hour has another level.
+    :func:`read_level_changes` joins the hours of each user in order.
     """
-    hour_ms = HOUR_MS
-
-    def bucket_run_starts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """State per (user, hour): that hour's events, until the watermark passes the hour.
-
-        Each call with new events re-states the hour's local run starts: its
-        first event and every event whose predecessor within the hour has
-        another level.  Keying by hour keeps any one state to an hour of one
-        user's events, however busy the user.
-        """
-        user, bucket = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        ts, sid, item, level = ([], [], [], [])
-        if state.exists:
-            ts, sid, item, level = (list(x) for x in state.get)
-        buf = pd.DataFrame({"ts": ts, "sid": sid, "item": item, "level": level}, dtype="object")
-        new = [b.rename(columns={"sessionId": "sid", "itemInSession": "item"})[["ts", "sid", "item", "level"]]
-               for b in batches if len(b)]
-        if not new:
-            return
-        buf = pd.concat([buf] + [n.astype("object") for n in new], ignore_index=True)
-        buf = buf.sort_values(["ts", "sid", "item"], na_position="first", kind="mergesort").reset_index(drop=True)
-        prev = buf["level"].shift(1)
-        starts = buf[(buf.index == 0) | (buf["level"] != prev)]
-        yield pd.DataFrame({
-            "user_id": user, "bucket": bucket,
-            "ts": [int(x) for x in starts["ts"]],
-            "sid": [None if pd.isna(x) else int(x) for x in starts["sid"]],
-            "item": [None if pd.isna(x) else int(x) for x in starts["item"]],
-            "level": list(starts["level"]),
-        })
-        state.update((
-            [int(x) for x in buf["ts"]],
-            [None if pd.isna(x) else int(x) for x in buf["sid"]],
-            [None if pd.isna(x) else int(x) for x in buf["item"]],
-            list(buf["level"]),
-        ))
-        state.setTimeoutTimestamp((int(bucket) + 1) * hour_ms)
-
-    e = (
+    event = F.struct("ts", F.col("sessionId").alias("sid"), F.col("itemInSession").alias("item"), "level")
+    hours = (
         events.where(is_known_user() & F.col("ts").isNotNull() & F.col("level").isNotNull())
-        .select("userId", "ts", "sessionId", "itemInSession", "level",
-                F.floor(F.col("ts") / F.lit(HOUR_MS)).alias("bucket"))
         .withColumn("event_time", event_time())
         .withWatermark("event_time", LATENESS)
+        .groupBy("userId", F.window("event_time", "1 hour")).agg(F.sort_array(F.collect_list(event)).alias("seen"))
     )
-    starts = e.groupBy("userId", "bucket").applyInPandasWithState(
-        bucket_run_starts, _RUN_START_SCHEMA, _BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+    def starts_run(e: Column, place: Column) -> Column:
+        return F.coalesce(e["level"] != F.get("seen", place - 1)["level"], F.lit(True))
+
+    starts = hours.select(
+        F.col("userId").alias("user_id"), F.floor(F.unix_millis(F.col("window.start")) / F.lit(HOUR_MS)).alias("bucket"),
+        F.inline(F.filter("seen", starts_run)))
     prepare_sink(events.sparkSession, sink, _RUN_START_SCHEMA, versioned=True)
-    writer = starts.writeStream.outputMode("append").foreachBatch(versioned_sink(sink))
+    writer = starts.writeStream.outputMode("update").foreachBatch(versioned_sink(sink))
     return _start(writer, checkpoint, trigger or {"availableNow": True})
 
 

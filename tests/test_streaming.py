@@ -134,3 +134,11 @@ def test_streams_over_no_files_return_no_rows(spark, scratch_dir):
     lookup = spark.createDataFrame([], schemas.SONG_LOOKUP)
     run_available(jobs.enrich_plays(read_log_stream(spark, empty), lookup, scratch_dir + "/e/sink", scratch_dir + "/e/ck"))
     assert jobs.read_songplays(spark, scratch_dir + "/e/sink").count() == 0
+
+
+def test_level_changes_stay_out_of_python_workers(spark, landed, scratch_dir):
+    """State has a row for every hour of every user, so handing each to Python would take most of the time."""
+    query = jobs.level_changes(read_log_stream(spark, landed[1]), scratch_dir + "/sink", scratch_dir + "/checkpoint")
+    run_available(query)
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan
