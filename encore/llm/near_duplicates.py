@@ -7,12 +7,12 @@ compared.  The prefix is shortened from the full depth until the expected
 recall at the similarity threshold reaches the target.
 
 A prefix may be shared by a large part of the corpus, so its texts are taken in
-blocks.  Inside its block each text is linked to its closest ones.  Links are
-verified on the exact sets, and the connected components of verified links are
-classes.  Where pairs were left out and texts are still in different classes,
-every block is compared with itself and with every other one, now on the exact
-sets, until no similar pair is in two classes.  So a group of n similar texts
-needs a few links per text, not all n * n pairs.
+blocks, and every block is compared with itself and with every other one.  Two
+texts are compared under the first prefix that they share, once: signatures tell
+which pairs may be similar, the exact sets which are.  Every similar pair counts
+as a link.  The tasks pass on one row per text, with its number of links and a
+text that it is connected to, so a group of n similar texts is n rows and not
+n * n pairs.  The connected components are the classes.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ TREES, DEPTH = 14, 7
 TARGET_RECALL = 0.99
 #: Texts of one prefix are compared in blocks of about this many.
 BLOCK = 1024
-#: Closest texts of its block that each text is linked to at first.
-CLOSEST = 2
 #: Signatures estimate similarity to within about 0.04, so pairs this far below the threshold are not verified.
 SLACK = 0.15
 
@@ -101,12 +99,12 @@ def signatures(rows: DataFrame) -> DataFrame:
 
 
 def shared_prefixes(texts: DataFrame) -> DataFrame:
-    """prefix, text_id and number of blocks, for the texts of every prefix that several texts have."""
+    """tree, prefix, text_id and number of blocks, for the texts of every prefix that several texts have."""
     depth = match_depth()
     prefixes = F.array(*(F.xxhash64(F.lit(t), F.substring("signature", 1 + 2 * DEPTH * t, 2 * depth)) for t in range(TREES)))
-    paths = texts.select("text_id", F.explode(prefixes).alias("prefix"))
+    paths = texts.select("text_id", F.posexplode(prefixes).alias("tree", "prefix"))
     shared = paths.groupBy("prefix").count().where("count > 1")
-    return paths.join(shared, "prefix").select("prefix", "text_id", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    return paths.join(shared, "prefix").select("tree", "prefix", "text_id", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
 
 
 def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -135,100 +133,90 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         yield rest
 
 
-def _block():
-    return F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
+def compared_blocks(members: DataFrame) -> DataFrame:
+    """cell, tree, side and text_id: a cell holds one block of a prefix (side 0) or two that are compared (sides -1 and 1)."""
+    block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
+    placed = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select(F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "tree",
+                         F.signum(F.col("block") - F.col("other")).cast("int").alias("side"), "text_id")
 
 
-def _cells(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
-    """First row, end and signatures of every group of rows that are compared with each other."""
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell", "side", "text_id")
+
+
+def _close_pairs(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per cell its first row, the rows of both sides, and which pairs of them may be similar and share no earlier prefix."""
     marks = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(batch.num_rows, -1)
+    paths = np.zeros((batch.num_rows, TREES), np.uint64)
+    for k in range(match_depth()):
+        paths = mix(paths ^ (marks[:, k::DEPTH].astype(np.uint64) + np.uint64(1)))
+    trees, sides = batch["tree"].to_numpy(), batch["side"].to_numpy()
     edges = [0, *(np.flatnonzero(np.diff(batch["cell"].to_numpy())) + 1).tolist(), batch.num_rows]
     for a, b in zip(edges[:-1], edges[1:]):
-        if b - a > 1:
-            yield a, b, marks[a:b]
+        left = right = np.arange(a, b)
+        if sides[a]:
+            left, right = left[sides[a:b] < 0], left[sides[a:b] > 0]
+        if b - a > 1 and len(left) and len(right):
+            close = agreement(marks[left], marks[right]) >= (SIMILAR - SLACK) * TREES * DEPTH
+            if not sides[a]:
+                close = np.triu(close, 1)
+            for tree in range(trees[a] if close.any() else 0):
+                close &= paths[left, tree][:, None] != paths[right, tree]
+            if close.any():
+                yield a, left, right, close
 
 
 def forest_candidates(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text id and its closest in its block, and each prefix (open) of which close pairs were left out."""
-    dealt = (members.select("prefix", "text_id", F.xxhash64("prefix", _block()).alias("cell"))
-             .join(texts.select("text_id", "signature"), "text_id").repartition("cell").sortWithinPartitions("cell", "text_id"))
+    """The rows of :func:`compared_blocks` whose text may be similar to another one of its cell."""
+    dealt = _dealt(compared_blocks(members).join(texts.select("text_id", "signature"), "text_id"))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            prefixes, ids = batch["prefix"].to_numpy(), batch["text_id"].to_numpy()
-            links, cut = [np.zeros((0, 2), np.int64)], []
-            for a, b, marks in _cells(batch):
-                close = agreement(marks, marks).astype(np.float32) / (TREES * DEPTH)
-                np.fill_diagonal(close, 0)
-                total = np.count_nonzero(close >= SIMILAR - SLACK) // 2
-                ranked = close + (close >= SIMILAR).sum(axis=1) * 1e-6  # of equally close texts, the better connected one
-                found, every = [], np.arange(b - a)
-                for _ in range(min(CLOSEST, b - a - 1)):
-                    best = ranked.argmax(axis=1)
-                    good = np.flatnonzero(close[every, best] >= SIMILAR - SLACK)
-                    found.append(np.stack((ids[a:b][good], ids[a:b][best[good]]), axis=1))
-                    ranked[every, best] = -1
-                pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-                links.append(pairs)
-                if len(pairs) < total:
-                    cut.append(prefixes[a])
-            pairs = np.unique(np.concatenate(links), axis=0)
-            none = pa.nulls(len(cut), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array(pairs[:, 0]), none]), pa.concat_arrays([pa.array(pairs[:, 1]), none]),
-                 pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(cut, pa.int64())])], ["a", "b", "open"])
-
-    return dealt.mapInArrow(link, "a long, b long, open long").distinct()
-
-
-def joining_links(members: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Similar pairs (a, b) that join all classes with a similar pair under one prefix.
-
-    ``members`` has prefix, text_id, blocks and class.  Pairs are checked on the
-    exact sets inside the tasks, so only links leave them.
+            chosen = np.zeros(batch.num_rows, bool)
+            for _, left, right, close in _close_pairs(batch):
+                chosen[left[close.any(axis=1)]] = True
+                chosen[right[close.any(axis=0)]] = True
+            yield batch.select(["cell", "tree", "side", "text_id"]).filter(pa.array(chosen))
+
+    return dealt.select("cell", "tree", "side", "text_id", "signature").mapInArrow(choose, "cell long, tree int, side int, text_id long")
+
+
+def verified_links(candidates: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """text_id, number of links and a connected text (near), for each text and cell with similar pairs.
+
+    Pairs are checked on the exact sets inside the tasks.  Texts that links of a
+    cell connect have the same ``near`` there.
     """
-    placed = members.withColumn("block", _block()).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.xxhash64("prefix", F.least("block", "other"), F.greatest("block", "other")).alias("cell")
-    side = F.signum(F.col("block") - F.col("other")).cast("int").alias("side")
-    dealt = (placed.select("text_id", "class", cell, side).join(texts.select("text_id", "signature"), "text_id")
-             .join(sets, "text_id").repartition("cell").sortWithinPartitions("cell", "side", "text_id"))
-
-    def join(classes: np.ndarray, marks: np.ndarray, sides: np.ndarray, shingles: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        left = np.flatnonzero(sides <= 0)
-        right = left if sides[0] == 0 else np.flatnonzero(sides > 0)
-        if not len(left) or not len(right) or (classes == classes[0]).all():
-            return
-        close = agreement(marks[left], marks[right]) >= (SIMILAR - SLACK) * TREES * DEPTH
-        close &= classes[left][:, None] != classes[right]
-        if not close.any():
-            return
-        sizes = np.array([len(s) for s in shingles])
-        codes = np.unique(np.concatenate(shingles), return_inverse=True)[1]
-        coded = np.split(codes, np.cumsum(sizes)[:-1])
-        present, classes = np.zeros(codes.max() + 1, bool), classes.copy()
-        for k in np.flatnonzero(close.any(axis=1)):
-            one, others = left[k], right[close[k]]
-            others = others[classes[others] != classes[one]]
-            if len(others):
-                present[coded[one]] = True
-                starts = np.cumsum(sizes[others]) - sizes[others]
-                common = np.add.reduceat(present[np.concatenate([coded[j] for j in others])], starts, dtype=np.int64)
-                present[coded[one]] = False
-                similar = others[common >= SIMILAR * (sizes[one] + sizes[others] - common)]
-                joined, first = np.unique(classes[similar], return_index=True)
-                yield from ((one, j) for j in similar[first])
-                classes[np.isin(classes, joined)] = classes[one]
+    dealt = _dealt(candidates.join(texts.select("text_id", "signature"), "text_id").join(sets, "text_id"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            ids, classes, sides = (batch[c].to_numpy() for c in ("text_id", "class", "side"))
-            ends, values = batch["shingles"].offsets.to_numpy(), batch["shingles"].values.to_numpy()
-            links = [(ids[a + i], ids[a + j]) for a, b, marks in _cells(batch) for i, j in join(
-                classes[a:b], marks, sides[a:b], [values[x:y] for x, y in zip(ends[a:b], ends[a + 1:b + 1])])]
-            pairs = np.unique(np.sort(np.array(links, np.int64).reshape(-1, 2), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return dealt.mapInArrow(link, "a long, b long").distinct()
+            ids, values = batch["text_id"].to_numpy(), batch["shingles"].values.to_numpy()
+            ends = batch["shingles"].offsets.to_numpy()
+            sizes, links, near = np.diff(ends), np.zeros(batch.num_rows, np.int64), np.arange(batch.num_rows)
+            for a, left, right, close in _close_pairs(batch):
+                b = max(left[-1], right[-1]) + 1
+                codes = np.unique(values[ends[a]:ends[b]], return_inverse=True)[1]
+                coded = np.split(codes, ends[a + 1:b] - ends[a])
+                present = np.zeros(codes.max() + 1, bool)
+                for k in np.flatnonzero(close.any(axis=1)):
+                    one, others = left[k], right[close[k]]
+                    present[coded[one - a]] = True
+                    starts = np.cumsum(sizes[others]) - sizes[others]
+                    common = np.add.reduceat(present[np.concatenate([coded[j - a] for j in others])], starts, dtype=np.int64)
+                    present[coded[one - a]] = False
+                    similar = others[common >= SIMILAR * (sizes[one] + sizes[others] - common)]
+                    links[one] += len(similar)
+                    links[similar] += 1
+                    if (near[similar] != near[one]).any():
+                        joined = np.append(near[similar], near[one])
+                        near[a:b][np.isin(near[a:b], joined)] = joined.min()
+            linked = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[near[linked]])],
+                                             ["text_id", "links", "near"])
+
+    return dealt.select("cell", "tree", "side", "text_id", "signature", "shingles").mapInArrow(link, "text_id long, links long, near long")
 
 
 def sets_of_texts(rows: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -246,32 +234,13 @@ def sets_of_texts(rows: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataF
             .dropDuplicates(["text_id"]))
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least the threshold."""
-    common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .where(common >= SIMILAR * (F.size("left") + F.size("right") - common)).select("a", "b"))
-
-
 def similar_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """text_id and class of every text that has a verified link to another."""
-    members = stage(shared_prefixes(texts), "members")
-    found = stage(forest_candidates(members, texts), "candidates")
-    crowded = members.where("blocks > 1")
-    pairs = found.where("a IS NOT NULL").select("a", "b")
-    # Of a prefix with one block, every text that is close to another has a pair by now.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).unionByName(crowded.select("text_id"))
-    sets = stage(sets_of_texts(rows, texts, wanted), "shingle_sets")
-    links = stage(verified_links(pairs, sets), "verified")
-    classes = connected_classes(links)
-    unfinished = found.select(F.col("open").alias("prefix")).where("prefix IS NOT NULL").unionByName(crowded.select("prefix"))
-    labelled = stage(members.join(unfinished.distinct(), "prefix", "left_semi").join(classes, "text_id", "left")
-                     .withColumn("class", F.coalesce("class", "text_id")), "labelled_members")
-    mixed = labelled.groupBy("prefix").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    joining = stage(joining_links(labelled.join(mixed, "prefix", "left_semi"), texts, sets), "joining")
-    if joining.isEmpty():
-        return classes
-    return connected_classes(joining.unionByName(classes.toDF("a", "b").where("a <> b")))
+    """text_id, class and number of links of every text that is similar to another."""
+    candidates = stage(forest_candidates(stage(shared_prefixes(texts), "members"), texts), "candidates")
+    sets = stage(sets_of_texts(rows, texts, candidates.select("text_id")), "shingle_sets")
+    links = stage(verified_links(candidates, texts, sets), "verified")
+    classes = connected_classes(links.where("text_id <> near").select(F.col("text_id").alias("a"), F.col("near").alias("b")))
+    return classes.join(links.groupBy("text_id").agg(F.sum("links").alias("n_links")), "text_id")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -298,9 +267,9 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
     """Class of every document: doc_id, class_id, class_size, n_links and kept.
 
     ``class_id`` is the smallest doc_id of the class and ``kept`` marks that
-    document; ``n_links`` counts the different texts that the document's text is
-    linked to, directly or through others, which are all other texts of its
-    class.  Exact copies are one text, so they share a class without links.
+    document; ``n_links`` counts the different texts that are similar enough to
+    the document's own.  A class may hold more texts, connected through others.
+    Exact copies are one text, so they share a class without links.
     Documents without words, or without a text, are each a class of their own.
     """
     rows = keyed(documents)
@@ -309,11 +278,11 @@ def find_near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("key").alias("seen_key"), F.first("signature").alias("signature")), "texts")
     classes = similar_texts(rows, texts)
     label = F.coalesce("class", "text_id", F.xxhash64("key", "doc_id")).alias("class")
-    labelled = stage(signed.select("key", "doc_id", "text_id").join(classes, "text_id", "left").select("doc_id", label), "labelled")
+    labelled = stage(signed.select("key", "doc_id", "text_id").join(classes, "text_id", "left").select(
+        "doc_id", label, F.coalesce("n_links", F.lit(0)).alias("n_links")), "labelled")
     summary = labelled.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    linked = classes.groupBy("class").agg((F.count(F.lit(1)) - 1).alias("n_links"))
-    return labelled.join(summary.join(linked, "class", "left"), "class").select(
-        "doc_id", "class_id", "class_size", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    return labelled.join(summary, "class").select(
+        "doc_id", "class_id", "class_size", "n_links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,23 @@ def test_families_of_closer_texts_are_joined(spark):
     assert {r.doc_id: r.n_links for r in got} == {k: len(set(texts[k // 24 * 24:][:24])) - 1 for k in range(240)}
 
 
+def test_links_are_all_similar_texts_and_no_others(spark):
+    """Every text differs a little more from the first one, so the ends of a row are connected but not similar."""
+    texts = []
+    for g in range(6):
+        words = [f"g{g}w{k}" for k in range(400)]
+        for k in range(40):
+            texts.append(" ".join(words))
+            words[k * 10] = f"g{g}new{k}"
+    got = {r.doc_id: r for r in near_duplicates.find_near_duplicates(documents(spark, texts)).collect()}
+    sets = [shingles(t) for t in texts]
+    links = [sum(a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in range(a // 40 * 40, a // 40 * 40 + 40))
+             for a in range(len(texts))]
+    assert max(links) < 39 and all(r.n_links <= links[k] for k, r in got.items())
+    assert sum(r.n_links for r in got.values()) >= 0.99 * sum(links)
+    assert {k: r.class_id for k, r in got.items()} == {k: k // 40 * 40 for k in got}
+
+
 def test_copies_have_no_links_but_share_those_of_their_text(spark):
     words = [f"w{k}" for k in range(100)]
     texts = [" ".join(words)] * 3 + [" ".join(words[:-1])] + [" ".join(words[::-1])] * 2 + ["alone"]
