@@ -10,6 +10,15 @@ from encore.operators.plays import EVENT_COLUMNS, filter_plays, is_known_user
 from encore.session import checkpoint_root
 
 
+def distinct_by_user(events: DataFrame) -> DataFrame:
+    """Events that differ in more than their file, with all of a user's in one partition.
+
+    A user's events have most texts in common, so they compress well on the way,
+    and counts per user need no further shuffle.
+    """
+    return events.select(*EVENT_COLUMNS).repartition("userId").distinct()
+
+
 def subscriber_ledger(events: DataFrame) -> DataFrame:
     """Per UTC month: subscribers at its start and end, and those who joined, returned, downgraded or cancelled.
 
@@ -49,11 +58,13 @@ def listener_year_review(events: DataFrame, top: int = 5) -> DataFrame:
     Events equal in all but their file count once.  A rank among fans is 1
     plus the users with more plays of the artist.  It is read off the number of
     users per play count, which stays small for artists that everybody plays.
+    The plays are moved once, by user, and their counts are checkpointed.
     """
-    plays = filter_plays(events).where(is_known_user() & F.col("ts").isNotNull()).select(*EVENT_COLUMNS).distinct()
+    checkpoint_root(events.sparkSession)
+    plays = distinct_by_user(filter_plays(events).where(is_known_user() & F.col("ts").isNotNull()))
     length = F.when((F.col("length") > 0) & (F.col("length") < float("inf")), F.col("length")).otherwise(0.0)
     year = timeparts.year_month("ts")["year"]
-    tallies = plays.groupBy("userId", year.alias("year"), "artist").agg(F.count(F.lit(1)).alias("n"), F.sum(length).alias("seconds"))
+    tallies = plays.groupBy("userId", year.alias("year"), "artist").agg(F.count(F.lit(1)).alias("n"), F.sum(length).alias("seconds")).checkpoint()
     of_user = Window.partitionBy("userId", "year")
     ranked = tallies.withColumns({
         "place": F.row_number().over(of_user.orderBy(F.col("artist").isNull(), F.col("n").desc(), "artist")),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from encore import schemas
-from encore.operators import plays
+from encore.operators import listeners, plays
 
 
 def before_shuffle(df) -> str:
@@ -15,3 +15,8 @@ def before_shuffle(df) -> str:
 
 def test_repeated_events_are_grouped_after_the_shuffle(spark):
     assert "Aggregate" not in before_shuffle(plays.dedup_events(spark.createDataFrame([], schemas.LOG_DATA)))
+
+
+def test_plays_of_a_user_are_grouped_after_the_shuffle(spark):
+    events = listeners.distinct_by_user(spark.createDataFrame([], schemas.LOG_DATA))
+    assert "Aggregate" not in before_shuffle(events.groupBy("userId", "artist").count())
