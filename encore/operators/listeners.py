@@ -96,7 +96,7 @@ def taste_profiles(events: DataFrame, lookup: DataFrame, secret: str, least: int
     be traced back.
     """
     checkpoint_root(events.sparkSession)
-    plays = filter_plays(events).where(is_known_user()).select(*EVENT_COLUMNS).distinct()
+    plays = distinct_by_user(filter_plays(events).where(is_known_user()))
     counted = plays.groupBy("userId", "song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
     songs = lookup.select("song_id", F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).distinct()
     pairs = counted.join(songs, ["song", "artist", "length"]).groupBy("userId", "song_id").agg(F.sum("n").alias("plays")).checkpoint()
