@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from encore import schemas
-from encore.operators import listeners, plays
+from encore.operators import facts, listeners, plays
 
 
 def before_shuffle(df) -> str:
@@ -20,3 +20,9 @@ def test_repeated_events_are_grouped_after_the_shuffle(spark):
 def test_plays_of_a_user_are_grouped_after_the_shuffle(spark):
     events = listeners.distinct_by_user(spark.createDataFrame([], schemas.LOG_DATA))
     assert "Aggregate" not in before_shuffle(events.groupBy("userId", "artist").count())
+
+
+def test_plays_are_matched_without_sorting_them(spark):
+    events, catalog = spark.createDataFrame([], schemas.LOG_DATA), spark.createDataFrame([], schemas.SONG_DATA)
+    found = facts.fact_songplays_direct(events, catalog)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in found and "SortMergeJoin" not in found
