@@ -1,13 +1,16 @@
 """Keyed merges into stored tables: newer versions of a row replace older ones.
 
-A stored table is kept hash-partitioned on its key (``bucket`` =
-``pmod(xxhash64(key), buckets)``), and each bucket in versions.  A merge
+A stored table is kept hash-partitioned on the first column of its key (``bucket``
+= ``pmod(xxhash64(column), buckets)``), and each bucket in versions.  Rows that
+share this column, such as a session's events, are alike and compress well
+together.  A merge
 
 1. picks, per key, the winner among the stored rows and the update rows of the
    buckets the updates touch - one ``max`` over a struct that orders (source
-   priority, src_file, line_no, payload), an ordinary aggregate with map-side
-   combine, so no key's versions gather in one task;
-2. writes these buckets once, as the table's next version, beside the current ones;
+   priority, src_file, line_no, payload); rows are moved and sorted once, by
+   slices of buckets;
+2. writes these buckets from the same tasks, as the table's next version, beside
+   the current ones;
 3. makes them current by adding one small file to the list of current versions.
 
 Readers see all of a merge or nothing of it, and untouched buckets keep their
@@ -17,8 +20,7 @@ their folders when no reader does.
 
 Rerunning a merge with the same updates picks the same winners, so the table
 does not change.  Pick ``buckets`` so that one bucket holds a few gigabytes
-of the store: a merge rewrites whole buckets, and a bucket is rewritten by as
-many writers as its size needs.
+of the store: a merge rewrites whole buckets, each by up to ``SLICES`` writers.
 """
 
 from __future__ import annotations
@@ -37,11 +39,13 @@ from encore.sources.json_lines import LOG_FILES, SONG_FILES, parse_once
 from encore.sources.tables import read_landing_files, read_log_data, read_song_data
 
 DEFAULT_BUCKETS = 64
+#: Parts of a bucket that may be sorted and written by different tasks.
+SLICES = 8
 _CURRENT = "version int, bucket int"
 
 
 def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int")
 
 
 def _versions(df: DataFrame, keys: Sequence[str], payload: Sequence[str], priority: int, buckets: int) -> DataFrame:
@@ -59,7 +63,8 @@ def _versions(df: DataFrame, keys: Sequence[str], payload: Sequence[str], priori
 
 
 def _pick(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    best = versions.groupBy("bucket", *keys).agg(F.max("v").alias("v"))
+    sliced = versions.withColumn("slice", F.pmod(F.xxhash64(F.lit("slice"), keys[0]), F.lit(SLICES)))
+    best = sliced.repartition("bucket", "slice").groupBy("bucket", "slice", *keys).agg(F.max("v").alias("v"))
     return best.select(
         *[F.col(c) if c in keys else F.col(f"v.{c}") for c in columns],
         F.col("v.line_no").alias("line_no"),
@@ -70,7 +75,7 @@ def _pick(versions: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
 
 def _write_version(picked: DataFrame, path: str, version: int, buckets: Iterable[int]) -> None:
     """Store the rows of ``buckets`` as ``version``, then make them current."""
-    rows = picked.drop("_prio").hint("rebalance", "bucket")
+    rows = picked.drop("_prio")
     rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{path.rstrip('/')}/versions/version={version}")
     current = rows.sparkSession.createDataFrame([(version, b) for b in buckets], _CURRENT)
     current.coalesce(1).write.mode("append" if version else "overwrite").parquet(f"{path.rstrip('/')}/current")

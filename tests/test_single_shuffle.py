@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from encore import schemas
 from encore.operators import facts, listeners, plays
+from encore.plans import merge
 
 
 def before_shuffle(df) -> str:
@@ -26,3 +27,9 @@ def test_plays_are_matched_without_sorting_them(spark):
     events, catalog = spark.createDataFrame([], schemas.LOG_DATA), spark.createDataFrame([], schemas.SONG_DATA)
     found = facts.fact_songplays_direct(events, catalog)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in found and "SortMergeJoin" not in found
+
+
+def test_versions_are_picked_after_the_shuffle(spark):
+    keys, columns = ("sessionId", "itemInSession"), schemas.LOG_DATA.fieldNames()
+    versions = merge._versions(spark.createDataFrame([], schemas.LOG_DATA), keys, columns, 0, 8)
+    assert "Aggregate" not in before_shuffle(merge._pick(versions, keys, columns))
