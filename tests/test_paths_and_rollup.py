@@ -41,6 +41,21 @@ def test_no_sessions_no_paths(spark):
     assert paths.frequent_page_paths(read_log_data(spark, data_dir("odd")).limit(0)).count() == 0
 
 
+def test_sessions_are_not_stored_once_per_path(spark, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+
+    def checkpoint(self, *args, real=frame.checkpoint):
+        kept = real(self, *args)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    events = spark.range(300).selectExpr("id AS sessionId", "explode(sequence(1, 6)) AS itemInSession").selectExpr(
+        "*", "concat('Page ', itemInSession) AS page")
+    assert paths.frequent_page_paths(events).count() == 2**6 - 1 - 6  # every choice of two or more of six pages
+    assert max(stored) <= 300
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rollup_is_exact_for_plays_and_close_for_listeners(spark, scale):
     platform = """CASE WHEN userAgent IS NULL THEN 'Unknown' WHEN contains(userAgent, 'iPhone') THEN 'iOS'
