@@ -24,23 +24,26 @@ from encore.operators.plays import filter_plays
 from encore.session import checkpoint_root
 
 
-def song_transitions(events: DataFrame) -> DataFrame:
+def song_transitions(events: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Counts of (song, artist) -> next (song, artist) within sessions.
 
     Plays are ordered by ``itemInSession`` within ``sessionId``; a repeated
     item counts once, and plays without a session or position are left out.
+    With ``numbers`` (an ``id`` for each ``pair`` of song and artist), the songs
+    are ``src`` and ``dst`` by number, and their texts are not moved with the steps.
     """
     plays = filter_plays(events).where(F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull())
-    items = plays.groupBy("sessionId", "itemInSession").agg(F.min(F.struct("song", "artist")).alias("p"))
+    items = plays.select("sessionId", "itemInSession", F.struct("song", "artist").alias("p")).repartition("sessionId").groupBy(
+        "sessionId", "itemInSession").agg(F.min("p").alias("p"))
+    if numbers is not None:
+        items = items.join(numbers.toDF("p", "id"), "p").select("sessionId", "itemInSession", F.col("id").alias("p"))
     w = Window.partitionBy("sessionId").orderBy("itemInSession")
-    steps = items.select(
-        F.col("p.song").alias("from_song"), F.col("p.artist").alias("from_artist"),
-        F.lead("p").over(w).alias("nxt"),
-    ).where(F.col("nxt").isNotNull())
-    return steps.groupBy(
-        "from_song", "from_artist",
-        F.col("nxt.song").alias("to_song"), F.col("nxt.artist").alias("to_artist"),
-    ).agg(F.count(F.lit(1)).alias("transitions"))
+    steps = items.select(F.col("p").alias("src"), F.lead("p").over(w).alias("dst")).where(F.col("dst").isNotNull())
+    ends = ["src", "dst"] if numbers is not None else [
+        F.col("src.song").alias("from_song"), F.col("src.artist").alias("from_artist"),
+        F.col("dst.song").alias("to_song"), F.col("dst.artist").alias("to_artist"),
+    ]
+    return steps.groupBy(*ends).agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -103,18 +106,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 def song_graph_pagerank(events: DataFrame) -> DataFrame:
     """PageRank of (song, artist) pairs over the graph of in-session transitions.
 
-    The pairs are numbered once, so the many rounds shuffle numbers instead of texts.
+    The pairs are numbered once, before the steps between them are counted, so
+    these and the many rounds shuffle numbers instead of texts.
     """
     plays = filter_plays(events)
     songs = _checkpointed(plays.select(F.struct("song", "artist").alias("pair")).distinct()
                           .withColumn("id", F.monotonically_increasing_id()))
-    edges = song_transitions(events).select(
-        F.struct(F.col("from_song").alias("song"), F.col("from_artist").alias("artist")).alias("before"),
-        F.struct(F.col("to_song").alias("song"), F.col("to_artist").alias("artist")).alias("after"),
-        F.col("transitions").cast("double").alias("w"),
-    )
-    numbered = edges.join(songs.toDF("before", "src"), "before").join(songs.toDF("after", "dst"), "after").select("src", "dst", "w")
-    ranks = pagerank(songs.select("id"), _checkpointed(numbered)).join(songs, "id")
+    edges = song_transitions(events, songs).select("src", "dst", F.col("transitions").cast("double").alias("w"))
+    ranks = pagerank(songs.select("id"), _checkpointed(edges)).join(songs, "id")
     return ranks.select(F.col("pair.song").alias("song"), F.col("pair.artist").alias("artist"), "rank")
 
 
